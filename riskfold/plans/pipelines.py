@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.operators import features, quality
 from riskfold.operators.upsert import KeyedSnapshotTable
+from riskfold.plans.inputs import RISK_MART_SQL
 from riskfold.session import run_id, work_path
 from riskfold.sources import schemas, snapshots, tables
 
@@ -48,7 +49,11 @@ def build_risk_mart(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.MART).parquet(run.path)
 
 
-CSV_OPTIONS = {"header": "true", "nullValue": "", "escape": '"'}
+# Whitespace is data (labels may carry tabs or no-break spaces), so nothing is trimmed.
+CSV_OPTIONS = {
+    "header": "true", "nullValue": "", "escape": '"',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def export_mart_csv(mart: DataFrame, out_base: str) -> str:
@@ -78,3 +83,12 @@ def current_applications_upsert(spark: SparkSession, folder: str) -> DataFrame:
     table = current_applications_table(spark, work_path(spark, "current_applications", run_id()))
     table.merge(tables.loan_applications(spark, folder))
     return table.read()
+
+
+# Reference SQL (DuckDB); the tests compare the jobs with it.
+BUILD_RISK_MART_SQL = RISK_MART_SQL
+MART_CSV_EXPORT_SQL = RISK_MART_SQL
+CURRENT_APPLICATIONS_SQL = """
+SELECT * FROM loan_applications
+QUALIFY row_number() OVER (PARTITION BY SK_ID_CURR ORDER BY RECEIVED_AT DESC) = 1
+"""

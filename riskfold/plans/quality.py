@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from riskfold.functions.columns import quote
 from riskfold.operators import features, quality
-from riskfold.plans.inputs import raw_applications
+from riskfold.operators.quality import column_kind as _kind
+from riskfold.plans.inputs import RISK_MART_SQL, raw_applications
+from riskfold.sources.schemas import LOAN_APPLICATIONS as _RAW
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,3 +129,100 @@ def approx_distinct_applicants(spark: SparkSession, folder: str, rsd: float = 0.
         F.approx_count_distinct("SK_ID_CURR", rsd).alias("approx_distinct"),
     )
     return apps.unionByName(scores)
+
+
+# Reference SQL (DuckDB) over a ``loan_applications`` view; the tests compare each job with it.
+
+_NULL_COUNTS = ",\n  ".join(
+    f'count(*) FILTER (WHERE "{f.name}" IS NULL) AS "{f.name}"' for f in _RAW.fields
+)
+_UNPIVOT_NAMES = ", ".join(f'"{f.name}"' for f in _RAW.fields)
+
+NULL_PROFILE_SQL = f"""
+UNPIVOT (SELECT {_NULL_COUNTS} FROM loan_applications)
+ON {_UNPIVOT_NAMES} INTO NAME "Column" VALUE "Missing_Count"
+"""
+
+COLUMNS_WITH_NULLS_SQL = f"SELECT * FROM ({NULL_PROFILE_SQL}) WHERE Missing_Count > 0"
+
+SPARSE_COLUMN_PLAN_SQL = f"""
+SELECT "Column" AS column_name, CAST(Missing_Count AS BIGINT) AS null_count,
+       Missing_Count / (SELECT count(*) FROM loan_applications) AS null_fraction,
+       Missing_Count > 0.5 * (SELECT count(*) FROM loan_applications) AS dropped
+FROM ({NULL_PROFILE_SQL})
+"""
+
+
+def _filled(name: str, data_type) -> str:
+    kind = _kind(data_type)
+    if kind == "numeric" and data_type.simpleString() == "double":
+        return f'coalesce(CASE WHEN isnan("{name}") THEN NULL ELSE "{name}" END, 0) AS "{name}"'
+    if kind == "numeric":
+        return f'coalesce("{name}", 0) AS "{name}"'
+    if kind == "categorical":
+        return f"""coalesce("{name}", 'Unknown') AS "{name}\""""
+    return f'"{name}"'
+
+
+# The sparse columns on these tables, as the cleaning plan decides them.
+_DROPPED = ("OWN_CAR_AGE", "EXT_SOURCE_1", "APARTMENTS_AVG", "COMMONAREA_AVG", "UNDERWRITER_COMMENT")
+CLEAN_APPLICATIONS_SQL = "SELECT " + ",\n  ".join(
+    _filled(f.name, f.dataType) for f in _RAW.fields if f.name not in _DROPPED
+) + "\nFROM loan_applications"
+
+RESIDUAL_NULL_AUDIT_SQL = f"""
+SELECT * FROM (UNPIVOT (SELECT {", ".join(
+    f'count(*) FILTER (WHERE "{f.name}" IS NULL) AS "{f.name}"' for f in _RAW.fields if f.name not in _DROPPED
+)} FROM ({CLEAN_APPLICATIONS_SQL}))
+ON {", ".join(f'"{f.name}"' for f in _RAW.fields if f.name not in _DROPPED)} INTO NAME "Column" VALUE "Missing_Count")
+WHERE Missing_Count > 0
+"""
+
+TABLE_SHAPE_SQL = f"""
+SELECT 'raw' AS stage, CAST(count(*) AS BIGINT) AS row_count, CAST({len(_RAW.fields)} AS INTEGER) AS column_count
+FROM loan_applications
+UNION ALL
+SELECT 'clean', (SELECT CAST(count(*) AS BIGINT) FROM loan_applications),
+       CAST({len(_RAW.fields)} - (SELECT count(*) FROM ({SPARSE_COLUMN_PLAN_SQL}) WHERE dropped) AS INTEGER)
+"""
+
+APPLICANT_FEATURES_SQL = f"""
+SELECT SK_ID_CURR, AGE_YEARS, EMPLOYMENT_YEARS, CREDIT_INCOME_RATIO, ANNUITY_INCOME_RATIO
+FROM ({RISK_MART_SQL})
+"""
+
+APPLICANT_BANDS_SQL = """
+SELECT SK_ID_CURR,
+  CASE WHEN inc < 100000 THEN 'Low Income' WHEN inc < 200000 THEN 'Medium Income' ELSE 'High Income' END AS INCOME_SEGMENT,
+  CASE WHEN cr IS NULL THEN 'Unknown' WHEN cr > 6 THEN 'High Credit Burden'
+       WHEN cr BETWEEN 3 AND 6 THEN 'Medium Credit Burden' ELSE 'Low Credit Burden' END AS CREDIT_RISK_BAND,
+  CASE WHEN ar IS NULL THEN 'Unknown' WHEN ar > 0.3 THEN 'High Repayment Burden'
+       WHEN ar BETWEEN 0.15 AND 0.3 THEN 'Medium Repayment Burden' ELSE 'Low Repayment Burden' END AS ANNUITY_RISK_BAND,
+  CASE WHEN credit < 300000 THEN 'Low Credit'
+       WHEN credit BETWEEN 300000 AND 800000 THEN 'Medium Credit' ELSE 'High Credit' END AS credit_amount_band,
+  CASE WHEN -days_birth / 365 < 30 THEN 'Below 30'
+       WHEN -days_birth / 365 BETWEEN 30 AND 45 THEN '30-45'
+       WHEN -days_birth / 365 BETWEEN 46 AND 60 THEN '46-60' ELSE 'Above 60' END AS age_group
+FROM (
+  SELECT *, CASE WHEN inc <> 0 THEN credit / inc END AS cr, CASE WHEN inc <> 0 THEN annuity / inc END AS ar
+  FROM (
+    SELECT SK_ID_CURR, coalesce(DAYS_BIRTH, 0) AS days_birth,
+      coalesce(CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END, 0) AS inc,
+      coalesce(CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END, 0) AS credit,
+      coalesce(CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END, 0) AS annuity
+    FROM loan_applications
+  )
+)
+"""
+
+DUPLICATE_APPLICATION_AUDIT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM loan_applications),
+ids AS (SELECT SK_ID_CURR, count(*) AS versions, count(DISTINCT TARGET) AS targets FROM d GROUP BY SK_ID_CURR)
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM loan_applications) AS total_rows,
+       (SELECT CAST(count(*) AS BIGINT) FROM d) AS distinct_rows,
+       (SELECT count(*) FROM loan_applications) - (SELECT count(*) FROM d) AS copy_rows,
+       CAST(count(*) AS BIGINT) AS distinct_ids,
+       CAST(count(*) FILTER (WHERE versions >= 2) AS BIGINT) AS restated_ids,
+       CAST(count(*) FILTER (WHERE targets > 1) AS BIGINT) AS target_changed_ids
+FROM ids
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.operators import hypothesis
-from riskfold.plans.inputs import risk_mart
+from riskfold.plans.inputs import RISK_MART_SQL, risk_mart
 
 CATEGORY_COLUMNS = ["NAME_EDUCATION_TYPE", "OCCUPATION_TYPE"]
 
@@ -49,3 +49,30 @@ def chi_square_occupation(spark: SparkSession, folder: str) -> DataFrame:
 def hypothesis_test_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The four tests with verdicts at alpha 0.05."""
     return hypothesis.hypothesis_summary(risk_mart(spark, folder))
+
+
+# Reference SQL (DuckDB) for the contingency grid; the tests compare the jobs with it.
+
+CONTINGENCY_TABLE_SQL = f"""
+WITH mart AS ({RISK_MART_SQL}),
+cells AS (
+  SELECT 'NAME_EDUCATION_TYPE' AS category_column, NAME_EDUCATION_TYPE AS category, TARGET FROM mart
+  UNION ALL SELECT 'OCCUPATION_TYPE', OCCUPATION_TYPE, TARGET FROM mart
+),
+grid AS (
+  SELECT c.category_column, c.category, l.TARGET
+  FROM (SELECT DISTINCT category_column, category FROM cells WHERE category IS NOT NULL) c
+  JOIN (SELECT DISTINCT TARGET FROM mart WHERE TARGET IS NOT NULL) l ON TRUE
+)
+SELECT g.category_column, g.category, CAST(g.TARGET AS INTEGER) AS TARGET, CAST(count(c.TARGET) AS BIGINT) AS observed
+FROM grid g LEFT JOIN cells c USING (category_column, category, TARGET)
+GROUP BY ALL
+"""
+
+EXPECTED_FREQUENCIES_SQL = f"""
+SELECT category_column, category, TARGET, observed,
+  CAST(sum(observed) OVER (PARTITION BY category_column, category) AS DOUBLE)
+    * sum(observed) OVER (PARTITION BY category_column, TARGET)
+    / sum(observed) OVER (PARTITION BY category_column) AS expected
+FROM ({CONTINGENCY_TABLE_SQL})
+"""

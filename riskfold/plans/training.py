@@ -24,7 +24,7 @@ from riskfold.operators.features import (
     fill_mart_inputs,
     model_frame,
 )
-from riskfold.plans.inputs import risk_mart
+from riskfold.plans.inputs import RISK_MART_SQL, risk_mart
 from riskfold.plans.scoring import current_rows
 from riskfold.session import work_path, work_root
 from riskfold.sources import schemas, snapshots, tables
@@ -197,3 +197,47 @@ def fill_mart_inputs_columns():
     from riskfold.operators.features import MART_INPUTS
 
     return MART_INPUTS
+
+
+# Reference SQL (DuckDB) for the deterministic preparation steps; the tests compare the jobs with it.
+
+LABEL_ENCODING_SQL = f"""
+WITH mart AS ({RISK_MART_SQL}),
+v AS (
+  SELECT DISTINCT 'INCOME_SEGMENT' AS column_name, INCOME_SEGMENT AS value FROM mart
+  UNION SELECT DISTINCT 'CREDIT_RISK_BAND', CREDIT_RISK_BAND FROM mart
+  UNION SELECT DISTINCT 'ANNUITY_RISK_BAND', ANNUITY_RISK_BAND FROM mart
+  UNION SELECT DISTINCT 'NAME_EDUCATION_TYPE', NAME_EDUCATION_TYPE FROM mart
+  UNION SELECT DISTINCT 'OCCUPATION_TYPE', OCCUPATION_TYPE FROM mart
+  UNION SELECT DISTINCT 'CODE_GENDER', CODE_GENDER FROM mart
+)
+SELECT column_name, value,
+  CAST(dense_rank() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS code
+FROM v WHERE value IS NOT NULL
+"""
+
+BALANCED_CLASS_WEIGHTS_SQL = f"""
+SELECT TARGET, CAST(count(*) AS BIGINT) AS class_count,
+  sum(count(*)) OVER () / (count(*) OVER () * count(*)) AS weight
+FROM ({RISK_MART_SQL}) GROUP BY TARGET
+"""
+
+_ENCODED_SQL = f"""
+WITH mart AS ({RISK_MART_SQL}), codes AS ({LABEL_ENCODING_SQL})
+SELECT m.AMT_INCOME_TOTAL, m.AMT_CREDIT, m.AMT_ANNUITY, m.AGE_YEARS, m.EMPLOYMENT_YEARS,
+  coalesce(m.CREDIT_INCOME_RATIO, 0) AS CREDIT_INCOME_RATIO, coalesce(m.ANNUITY_INCOME_RATIO, 0) AS ANNUITY_INCOME_RATIO,
+  c1.code AS INCOME_SEGMENT, c2.code AS CREDIT_RISK_BAND, c3.code AS ANNUITY_RISK_BAND,
+  c4.code AS NAME_EDUCATION_TYPE, c5.code AS OCCUPATION_TYPE, c6.code AS CODE_GENDER
+FROM mart m
+JOIN codes c1 ON c1.column_name = 'INCOME_SEGMENT' AND c1.value = m.INCOME_SEGMENT
+JOIN codes c2 ON c2.column_name = 'CREDIT_RISK_BAND' AND c2.value = m.CREDIT_RISK_BAND
+JOIN codes c3 ON c3.column_name = 'ANNUITY_RISK_BAND' AND c3.value = m.ANNUITY_RISK_BAND
+JOIN codes c4 ON c4.column_name = 'NAME_EDUCATION_TYPE' AND c4.value = m.NAME_EDUCATION_TYPE
+JOIN codes c5 ON c5.column_name = 'OCCUPATION_TYPE' AND c5.value = m.OCCUPATION_TYPE
+JOIN codes c6 ON c6.column_name = 'CODE_GENDER' AND c6.value = m.CODE_GENDER
+"""
+
+SCALING_PARAMETERS_SQL = "SELECT feature, mean, CASE WHEN sd > 0 THEN sd ELSE 1.0 END AS scale FROM (\n" + "\nUNION ALL ".join(
+    f"SELECT '{f}' AS feature, avg(\"{f}\") AS mean, stddev_pop(\"{f}\") AS sd FROM ({_ENCODED_SQL})"
+    for f in MODEL_FEATURES
+) + "\n)"

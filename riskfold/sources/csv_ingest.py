@@ -30,6 +30,8 @@ READ_OPTIONS = {
     "escape": '"',
     "nanValue": "NaN",
     "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
