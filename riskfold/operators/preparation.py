@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,30 +64,49 @@ def stratified_quotas(counts: dict, test_fraction: float = 0.2) -> dict:
     return quotas
 
 
-def stratified_split(df: DataFrame, label: str = "TARGET", test_fraction: float = 0.2, seed: int = 42,
-                     split_col: str = "split") -> DataFrame:
+@dataclass(frozen=True)
+class SplitSizes:
+    """Rows per class in the input and in the test side of a split."""
+
+    counts: dict
+    test: dict
+
+    @property
+    def train(self) -> dict:
+        return {c: n - self.test.get(c, 0) for c, n in self.counts.items()}
+
+
+# Hash buckets per class for the split: about n / 2^20 rows in the one bucket that gets ranked.
+SPLIT_BUCKET_BITS = 20
+
+
+def stratified_split_with_sizes(df: DataFrame, label: str = "TARGET", test_fraction: float = 0.2, seed: int = 42,
+                                split_col: str = "split") -> tuple[DataFrame, SplitSizes]:
     """``df`` with ``split`` = 'test' or 'train': exact per-class test quotas, seeded, partition-independent.
 
     Each row gets a 64-bit hash of its values and the seed; a class's test rows
-    are the quota rows with the smallest hashes.  To find that cut without
-    sorting a class in one task, rows are counted per class and hash bucket
-    (the hash's top bits), running counts over the buckets locate the one
-    bucket per class that straddles the quota, and only that bucket's rows are
-    ranked.  Everything else is decided by a comparison on the bucket.
-    Identical rows hash alike and are interchangeable.
+    are the quota rows with the smallest hashes.  One aggregate counts rows per
+    class and hash bucket (the hash's top bits); the class sizes, the quotas and
+    the one bucket per class that straddles its quota all follow from that small
+    histogram.  Only the straddling bucket's rows are ranked; every other row is
+    decided by comparing its bucket.  Identical rows hash alike and are
+    interchangeable.
     """
-    counts = class_counts(df, label)
-    quotas = stratified_quotas(counts, test_fraction)
-    n = sum(counts.values())
-    # About 50,000 rows per (class, bucket) at most, and at most 2^20 buckets.
-    bits = min(20, max(1, math.ceil(math.log2(max(n, 1) / 50_000))))
+    from riskfold.session import work_root
+
+    work_root(df.sparkSession)
     value_cols = [F.col(quote(c)) for c in df.columns]
     h = F.xxhash64(F.lit(seed), *value_cols)
-    marked = df.withColumns({"__h": h, "__b": F.shiftright(h, 64 - bits)})
+    marked = df.withColumns({"__h": h, "__b": F.shiftright(h, 64 - SPLIT_BUCKET_BITS)})
 
     hist = marked.groupBy(label, "__b").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(label).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    hist = hist.withColumns({
+        "__before": F.coalesce(F.sum("__n").over(before), F.lit(0)),
+        "__class_n": F.sum("__n").over(Window.partitionBy(label)),
+    }).checkpoint(eager=True)
+    counts = {r[0]: int(r[1]) for r in hist.select(label, "__class_n").distinct().collect()}
+    quotas = stratified_quotas(counts, test_fraction)
     quota_col = F.lit(None).cast("long")
     for c, q in quotas.items():
         quota_col = F.when(F.col(label) == F.lit(c), F.lit(q)).otherwise(quota_col)
@@ -110,7 +130,35 @@ def stratified_split(df: DataFrame, label: str = "TARGET", test_fraction: float
     order = Window.partitionBy(label, "__b").orderBy("__h", *value_cols)
     straddling = marked.where(in_cut).withColumn("__r", F.row_number().over(order))
     straddling = straddling.withColumn(split_col, F.when(F.col("__r") <= need, "test").otherwise("train")).drop("__r")
-    return plain.unionByName(straddling).drop("__h", "__b")
+    return plain.unionByName(straddling).drop("__h", "__b"), SplitSizes(counts, quotas)
+
+
+def stratified_split(df: DataFrame, label: str = "TARGET", test_fraction: float = 0.2, seed: int = 42,
+                     split_col: str = "split") -> DataFrame:
+    """See :func:`stratified_split_with_sizes`."""
+    return stratified_split_with_sizes(df, label, test_fraction, seed, split_col)[0]
+
+
+def feature_moments(df: DataFrame, features, label: str = "TARGET") -> tuple[dict, dict]:
+    """``({feature: (mean, scale)}, {label: rows})`` from one aggregate.
+
+    ``scale`` is the population standard deviation, or 1 when it is 0.
+    """
+    aggs = []
+    for f in features:
+        aggs += [F.avg(quote(f)).alias(f"{f}__mean"), F.stddev_pop(quote(f)).alias(f"{f}__sd")]
+    per_class = df.groupBy(label).agg(F.count(F.lit(1)).alias("__n"), *aggs)
+    rows = per_class.collect()
+    counts = {r[label]: int(r["__n"]) for r in rows}
+    n = sum(counts.values())
+    params = {}
+    for f in features:
+        # Pool the per-class moments: mean of means and the law of total variance.
+        mean = sum(r[f"{f}__mean"] * r["__n"] for r in rows) / n
+        var = sum(r["__n"] * (r[f"{f}__sd"] ** 2 + (r[f"{f}__mean"] - mean) ** 2) for r in rows) / n
+        sd = math.sqrt(var) if var > 0 else 0.0
+        params[f] = (mean, sd if sd > 0 else 1.0)
+    return params, counts
 
 
 def scaling_parameters(df: DataFrame, features) -> DataFrame:

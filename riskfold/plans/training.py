@@ -64,9 +64,9 @@ def balanced_class_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scale_and_weigh(fit_rows: DataFrame, apply_to: list[DataFrame]) -> list[DataFrame]:
-    params = {r["feature"]: (r["mean"], r["scale"]) for r in
-              preparation.scaling_parameters(fit_rows, MODEL_FEATURES).collect()}
-    weights = models.balanced_weights(preparation.class_counts(fit_rows))
+    """Scale with constants from ``fit_rows`` and add its balanced class weights (one aggregate)."""
+    params, counts = preparation.feature_moments(fit_rows, MODEL_FEATURES)
+    weights = models.balanced_weights(counts)
     return [models.with_class_weights(models.scale_columns(df, params), weights) for df in apply_to]
 
 
@@ -80,16 +80,19 @@ def logistic_regression_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _split_encoded(spark: SparkSession, folder: str):
+    """Encoded mart (checkpointed once), split into train and test; also the class sizes."""
     encoded, codes = encoded_mart(spark, folder)
-    split = preparation.stratified_split(encoded, seed=SEED).checkpoint(eager=True)
+    encoded = encoded.checkpoint(eager=True)
+    split, sizes = preparation.stratified_split_with_sizes(encoded, seed=SEED)
+    split = split.checkpoint(eager=True)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
-    return train, test, codes
+    return train, test, codes, sizes
 
 
 def logistic_regression_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline logistic regression fitted on the training split, scored on the test split."""
-    train, test, _ = _split_encoded(spark, folder)
+    train, test, _, _ = _split_encoded(spark, folder)
     ready_train, ready_test = _scale_and_weigh(train, [train, test])
     model = models.fit_logistic_regression(ready_train, MODEL_FEATURES)
     scored = models.positive_probability(model, ready_test, MODEL_FEATURES)
@@ -113,9 +116,8 @@ def trained_forest(spark: SparkSession, folder: str):
     """
     key = _folder_key(spark, folder)
     if key not in _FORESTS:
-        train, test, codes = _split_encoded(spark, folder)
-        weights = models.balanced_weights(preparation.class_counts(train))
-        ready = models.with_class_weights(train, weights).checkpoint(eager=True)
+        train, test, codes, sizes = _split_encoded(spark, folder)
+        ready = models.with_class_weights(train, models.balanced_weights(sizes.train))
         model = models.fit_random_forest(ready, MODEL_FEATURES, seed=SEED)
         _FORESTS[key] = (model, codes, train, test)
     return _FORESTS[key]
