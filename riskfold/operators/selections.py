@@ -77,7 +77,15 @@ def combination_stats(mart: DataFrame, extra_keys: list[Column] | None = None, l
 
 
 def matched_stats(stats: DataFrame, selections: DataFrame) -> DataFrame:
-    """Per-combination statistics tagged with each selection that matches the combination."""
+    """Per-combination statistics tagged with each selection that matches the combination.
+
+    ``stats`` is an aggregate (a few rows per combination); it is materialised
+    once so the mart is scanned a single time.
+    """
+    from riskfold.session import work_root
+
+    work_root(stats.sparkSession)
+    stats = stats.checkpoint(eager=True)
     combos = bounded_broadcast(stats.select(*FILTER_DIMENSIONS).distinct())
     allowed = allowed_values(selections, dimension_values(combos))
     matches = bounded_broadcast(match_combinations(combos, allowed))

@@ -4,17 +4,46 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskfold.operators.features import build_mart
+from riskfold.operators.features import MART_INPUTS, build_mart
+from riskfold.operators.quality import CleaningPlan, plan_cleaning
 from riskfold.sources import tables
 
+# Cleaning plans of the mart's input columns, per table version.  A plan is a
+# pure function of the table's files, so each version is profiled once per
+# application instead of once per report.
+_MART_PLANS: dict[tuple, CleaningPlan] = {}
+
+
+def table_fingerprint(spark: SparkSession, path: str) -> tuple:
+    """(name, size, modification time) of every file under ``path``: changes when the data does."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hpath, True)
+    out = []
+    while files.hasNext():
+        st = files.next()
+        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
+
 
 def raw_applications(spark: SparkSession, folder: str) -> DataFrame:
     return tables.loan_applications(spark, folder)
 
 
+def mart_input_plan(spark: SparkSession, folder: str) -> CleaningPlan:
+    """The cleaning plan of the mart's input columns for the current version of the table."""
+    path = tables.table_path(folder, "loan_applications")
+    key = (spark.sparkContext.applicationId, path, table_fingerprint(spark, path))
+    if key not in _MART_PLANS:
+        raw = tables.loan_applications(spark, folder)
+        _MART_PLANS[key] = plan_cleaning(raw, columns=[c for c in MART_INPUTS if c in raw.columns])
+    return _MART_PLANS[key]
+
+
 def risk_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard mart over every application row in ``folder``."""
-    return build_mart(tables.loan_applications(spark, folder))
+    return build_mart(tables.loan_applications(spark, folder), mart_input_plan(spark, folder))
 
 
 # Reference SQL (DuckDB) for the mart over a ``loan_applications`` view, used
