@@ -91,6 +91,28 @@ def raw_report_suite(raw: DataFrame, top_occupations: int = 15, label: str = "TA
     return ranked.where(keep).drop("__rank")
 
 
+def positive_income(df: DataFrame, income: str = "AMT_INCOME_TOTAL") -> DataFrame:
+    """Rows with income above 0 (null income is dropped too)."""
+    return df.where(F.col(income) > 0)
+
+
+def segment_filter(mart: DataFrame, choices: dict | None = None, dimensions=FILTER_DIMENSIONS) -> DataFrame:
+    """Dashboard filter: each dimension's value must be in its chosen list.
+
+    A dimension missing from ``choices`` allows every non-null value; an empty
+    list selects nothing.  Values compare exactly.
+    """
+    choices = choices or {}
+    condition = F.lit(True)
+    for d in dimensions:
+        if d in choices:
+            values = [v for v in choices[d] if v is not None]
+            condition = condition & (F.col(d).isin(values) if values else F.lit(False))
+        else:
+            condition = condition & F.col(d).isNotNull()
+    return mart.where(condition)
+
+
 def filter_options(mart: DataFrame, dimensions=FILTER_DIMENSIONS) -> DataFrame:
     """Distinct non-null ``(dimension, value)`` pairs of the filter columns, sorted."""
     pairs = F.inline(F.array(*[

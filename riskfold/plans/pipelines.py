@@ -66,6 +66,29 @@ def read_mart_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.MART).options(**CSV_OPTIONS).csv(path)
 
 
+def load_mart(spark: SparkSession, base: str, persist: bool = True) -> DataFrame:
+    """The newest published mart under ``base``, persisted for repeated dashboard queries.
+
+    The caller releases it with ``unpersist()`` when the session of queries ends.
+    """
+    mart = snapshots.read_latest(spark, base, schemas.MART)
+    return mart.persist() if persist else mart
+
+
+def register_clean_view(spark: SparkSession, folder: str, view: str = "credit_data") -> DataFrame:
+    """Register the cleaned applications with features and bands as a SQL view; returns it."""
+    raw = tables.loan_applications(spark, folder)
+    clean = quality.apply_cleaning(raw, quality.plan_cleaning(raw))
+    banded = features.add_risk_bands(features.add_applicant_features(clean))
+    banded.createOrReplaceTempView(view)
+    return banded
+
+
+def export_predictions_csv(predictions: DataFrame, out_base: str) -> str:
+    """Publish a predictions table as a headered CSV folder."""
+    return snapshots.publish(predictions.select(*schemas.PREDICTIONS.names), out_base, fmt="csv", **CSV_OPTIONS)
+
+
 def mart_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the mart as CSV and read it back with the declared schema."""
     mart = features.build_mart(tables.loan_applications(spark, folder))

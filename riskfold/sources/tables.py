@@ -37,3 +37,20 @@ def model_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_selections(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "filter_selections")
+
+
+def catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table registered in the session catalog, by (qualified) name."""
+    return spark.table(name)
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """A headered CSV read with schema inference (an extra pass over the data; prefer a declared schema)."""
+    return spark.read.options(header="true", inferSchema="true", multiLine="true", escape='"').csv(path)
+
+
+def register_views(spark: SparkSession, folder: str, names=("loan_applications", "score_log",
+                                                            "model_versions", "filter_selections")) -> None:
+    """Expose the input tables to SQL as temporary views named after the tables."""
+    for name in names:
+        read_table(spark, folder, name).createOrReplaceTempView(name)
