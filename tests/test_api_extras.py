@@ -60,3 +60,11 @@ def test_mart_snapshot_load_and_predictions_csv(spark, sf001, tmp_folder):
     assert mart.count() == tables.loan_applications(spark, sf001).count()
     mart.unpersist()
     assert snapshots.latest_run(spark, base) is not None
+
+
+def test_job_catalogue_lists_plan_jobs():
+    from riskfold.jobs import catalogue
+
+    jobs = catalogue()
+    assert {"default_rate_by_income_segment", "train_default_model", "streaming_hourly_score_monitor"} <= set(jobs)
+    assert "latest_score_rows" not in jobs
