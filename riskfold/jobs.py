@@ -7,9 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskfold.plans import pipelines, quality, reports, scoring, selections, statistics, streams, training
+from riskfold.plans import (
+    monitoring, pipelines, quality, reports, scoring, selections, statistics, streams, training,
+)
 
-_MODULES = (quality, reports, selections, statistics, scoring, training, pipelines, streams)
+_MODULES = (quality, reports, selections, statistics, scoring, monitoring, training, pipelines, streams)
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
