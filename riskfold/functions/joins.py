@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from riskfold.session import work_root
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Small sides here are lookups and aggregates; half a million narrow rows stays well under
+# the memory a broadcast may take on an executor.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

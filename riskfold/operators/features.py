@@ -8,7 +8,6 @@ aggregate reads them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskfold.functions import bands
 from riskfold.operators.quality import (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.operators.features import MART_INPUTS, build_mart
-from riskfold.operators.quality import CleaningPlan, plan_cleaning
+from riskfold.operators.quality import CleaningPlan, apply_cleaning, plan_cleaning
 from riskfold.sources import tables
 
 # Cleaning plans of the mart's input columns, per table version.  A plan is a
@@ -31,16 +31,31 @@ def raw_applications(spark: SparkSession, folder: str) -> DataFrame:
     return tables.loan_applications(spark, folder)
 
 
-def mart_input_plan(spark: SparkSession, folder: str) -> CleaningPlan:
-    """The cleaning plan of the mart's input columns for the current version of the table."""
+def _plan(spark: SparkSession, folder: str, columns: tuple[str, ...] | None) -> CleaningPlan:
     path = tables.table_path(folder, "loan_applications")
-    key = (spark.sparkContext.applicationId, path, table_fingerprint(spark, path))
+    key = (spark.sparkContext.applicationId, path, table_fingerprint(spark, path), columns)
     if key not in _MART_PLANS:
         raw = tables.loan_applications(spark, folder)
-        _MART_PLANS[key] = plan_cleaning(raw, columns=[c for c in MART_INPUTS if c in raw.columns])
+        wanted = None if columns is None else [c for c in columns if c in raw.columns]
+        _MART_PLANS[key] = plan_cleaning(raw, columns=wanted)
     return _MART_PLANS[key]
 
 
+def mart_input_plan(spark: SparkSession, folder: str) -> CleaningPlan:
+    """The cleaning plan of the mart's input columns for the current version of the table."""
+    return _plan(spark, folder, tuple(MART_INPUTS))
+
+
+def cleaning_plan(spark: SparkSession, folder: str) -> CleaningPlan:
+    """The cleaning plan of every column for the current version of the table."""
+    return _plan(spark, folder, None)
+
+
+def clean_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned applications: sparse columns dropped, numeric and string nulls filled."""
+    return apply_cleaning(tables.loan_applications(spark, folder), cleaning_plan(spark, folder))
+
+
 def risk_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard mart over every application row in ``folder``."""
     return build_mart(tables.loan_applications(spark, folder), mart_input_plan(spark, folder))

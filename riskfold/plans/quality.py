@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from riskfold.functions.columns import quote
 from riskfold.operators import features, quality
 from riskfold.operators.quality import column_kind as _kind
-from riskfold.plans.inputs import RISK_MART_SQL, raw_applications
+from riskfold.plans.inputs import RISK_MART_SQL, cleaning_plan, raw_applications
+from riskfold.plans.inputs import clean_applications as cleaned
 from riskfold.sources.schemas import LOAN_APPLICATIONS as _RAW
 
 
@@ -19,7 +20,7 @@ def table_shape(spark: SparkSession, folder: str) -> DataFrame:
     row count, and its column count is the raw count less the sparse columns.
     """
     raw = raw_applications(spark, folder)
-    plan = quality.plan_cleaning(raw)
+    plan = cleaning_plan(spark, folder)
     rows = [
         ("raw", plan.row_count, len(raw.columns)),
         ("clean", plan.row_count, len(raw.columns) - len(plan.dropped)),
@@ -49,7 +50,7 @@ def sparse_column_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_applications(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows with sparse columns dropped, numeric nulls/NaN 0 and string nulls "Unknown"."""
-    return quality.clean_applications(raw_applications(spark, folder))
+    return cleaned(spark, folder)
 
 
 def residual_null_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.functions import bands
-from riskfold.operators import features, quality, reports
-from riskfold.plans.inputs import RISK_MART_SQL, raw_applications, rate_sql, risk_mart
+from riskfold.operators import features, reports
+from riskfold.plans.inputs import RISK_MART_SQL, clean_applications, raw_applications, rate_sql, risk_mart
 
 
 def default_rate_by_income_segment(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +77,7 @@ def target_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.clean_applications(raw_applications(spark, folder))
+    return clean_applications(spark, folder)
 
 
 def avg_income_by_target(spark: SparkSession, folder: str) -> DataFrame:
