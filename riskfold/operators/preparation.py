@@ -117,7 +117,7 @@ def stratified_split_with_sizes(df: DataFrame, label: str = "TARGET", test_fract
 
     in_cut = F.lit(False)
     below_cut = F.lit(False)
-    need = F.lit(0)
+    need = F.lit(0).cast("long")
     for c in counts:
         if c in cut:
             b, k = cut[c]
@@ -127,12 +127,51 @@ def stratified_split_with_sizes(df: DataFrame, label: str = "TARGET", test_fract
             need = F.when(is_c, F.lit(k)).otherwise(need)
 
     plain = marked.where(~in_cut).withColumn(split_col, F.when(below_cut, "test").otherwise("train"))
-    order = Window.partitionBy(label, "__b").orderBy("__h", *value_cols)
-    straddling = marked.where(in_cut).withColumn("__r", F.row_number().over(order))
-    straddling = straddling.withColumn(split_col, F.when(F.col("__r") <= need, "test").otherwise("train")).drop("__r")
+    straddling = _split_straddling(marked.where(in_cut), df.columns, label, need, split_col)
     return plain.unionByName(straddling).drop("__h", "__b"), SplitSizes(counts, quotas)
 
 
+def _split_straddling(rows: DataFrame, columns: list[str], label: str, need, split_col: str) -> DataFrame:
+    """Give the first ``need`` rows (by hash, then values) of each class's straddling bucket to test.
+
+    Identical rows are collapsed first (counted with map-side combining), so
+    ranking touches distinct rows only.  At most one group of identical rows
+    per class is split between test and train; its copies are numbered by a
+    prefix sum over partitions, so even a group holding a large share of the
+    table is never gathered into one task.
+    """
+    keys = [label, "__b", "__h", *columns]
+    rows = rows.withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
+    groups = rows.groupBy(*[F.col(quote(c)) for c in keys]).agg(F.count(F.lit(1)).alias("__copies"))
+    order = Window.partitionBy(label, "__b").orderBy("__h", *[F.col(quote(c)) for c in columns])
+    before = F.coalesce(F.sum("__copies").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    groups = groups.withColumn("__before", before).withColumn(
+        "__take", F.least(F.greatest(need - F.col("__before"), F.lit(0)), F.col("__copies"))
+    ).drop("__before")
+    renamed = [f"__g{i}" for i in range(len(keys))]
+    lookup = bounded_broadcast(groups.select(
+        *[F.col(quote(c)).alias(r) for c, r in zip(keys, renamed)], "__take", "__copies"
+    ))
+    cond = F.lit(True)
+    for c, r in zip(keys, renamed):
+        cond = cond & rows[quote(c)].eqNullSafe(lookup[r])
+    tagged = rows.join(lookup, cond).drop(*renamed)
+    whole = tagged.where((F.col("__take") == 0) | (F.col("__take") == F.col("__copies")))
+    whole = whole.withColumn(split_col, F.when(F.col("__take") > 0, "test").otherwise("train"))
+    partial = tagged.where((F.col("__take") > 0) & (F.col("__take") < F.col("__copies")))
+    per_part = partial.groupBy(label, "__pid").agg(F.count(F.lit(1)).alias("__in_part"))
+    offsets = per_part.withColumn("__offset", F.coalesce(F.sum("__in_part").over(
+        Window.partitionBy(label).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    local = Window.partitionBy(label, "__pid").orderBy("__h")
+    numbered = partial.withColumn("__local", F.row_number().over(local)).join(
+        F.broadcast(offsets.select(label, "__pid", "__offset")), [label, "__pid"])
+    numbered = numbered.withColumn(
+        split_col, F.when(F.col("__offset") + F.col("__local") <= F.col("__take"), "test").otherwise("train")
+    )
+    out_cols = [*columns, "__h", "__b", split_col]
+    return whole.select(*out_cols).unionByName(numbered.select(*out_cols))
+
+
 def stratified_split(df: DataFrame, label: str = "TARGET", test_fraction: float = 0.2, seed: int = 42,
                      split_col: str = "split") -> DataFrame:
     """See :func:`stratified_split_with_sizes`."""

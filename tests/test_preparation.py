@@ -58,3 +58,17 @@ def test_balanced_weights(spark):
     df = spark.createDataFrame([(0,)] * 6 + [(1,)] * 2, "TARGET int")
     w = {r["TARGET"]: r["weight"] for r in preparation.balanced_class_weights(df).collect()}
     assert w == {0: 8 / 12, 1: 2.0}
+
+
+def test_split_handles_a_huge_group_of_copies(spark):
+    # Made-up input: one row repeated 2,000 times next to 500 distinct rows, so the
+    # copies sit in a single hash bucket that straddles the test quota.
+    rows = [(7, 0, 1.0)] * 2000 + [(i, i % 2, float(i)) for i in range(500)]
+    df = spark.createDataFrame(rows, "SK_ID_CURR long, TARGET int, x double").repartition(6)
+    out, sizes = preparation.stratified_split_with_sizes(df, seed=3)
+    got = {(r["TARGET"], r["split"]): r["count"] for r in out.groupBy("TARGET", "split").count().collect()}
+    assert got[(0, "test")] == sizes.test[0] and got[(1, "test")] == sizes.test[1]
+    assert out.count() == len(rows)
+    again = preparation.stratified_split(df.repartition(3), seed=3)
+    key = ["SK_ID_CURR", "TARGET", "x", "split"]
+    assert sorted(map(tuple, out.select(key).collect())) == sorted(map(tuple, again.select(key).collect()))
