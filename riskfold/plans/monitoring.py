@@ -37,21 +37,30 @@ def segment_score_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per version, UTC month of scoring and the applicant's current income segment: volume, mean
     score and observed default rate, to see in which segment a model drifts.
 
-    Scores are joined to the current version of each applicant (one row per id,
-    reduced with a map-side-combining aggregate before the join); applicants
-    without an application form the segment null.  Skewed applicants are split
-    by adaptive execution's skew-join handling.
+    Scores are first summed per (version, month, applicant), so an applicant
+    scored very often contributes one row per version and month to the join;
+    the current version of each applicant is reduced to one row per id with a
+    map-side-combining aggregate.  Applicants without an application form the
+    segment null.
     """
     rows = ev.evaluation_rows(tables.score_log(spark, folder)).withColumn("month", ev.utc_month("SCORED_AT"))
     apps = tables.loan_applications(spark, folder).select("SK_ID_CURR", "AMT_INCOME_TOTAL", "RECEIVED_AT")
     current = latest_per_key(apps, ["SK_ID_CURR"], "RECEIVED_AT").select(
         "SK_ID_CURR", bands.income_segment(F.coalesce(F.col("AMT_INCOME_TOTAL"), F.lit(0.0))).alias("INCOME_SEGMENT")
     )
-    joined = rows.join(current, "SK_ID_CURR", "left")
-    return joined.groupBy("MODEL_VERSION", "month", "INCOME_SEGMENT").agg(
+    per_applicant = rows.groupBy("MODEL_VERSION", "month", "SK_ID_CURR").agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg(ev.SCORE).alias("mean_score"),
-        F.avg(ev.LABEL).alias("observed_default_rate"),
+        F.sum(ev.SCORE).alias("score_sum"),
+        F.sum(ev.LABEL).alias("label_sum"),
+    )
+    joined = per_applicant.join(current, "SK_ID_CURR", "left")
+    out = joined.groupBy("MODEL_VERSION", "month", "INCOME_SEGMENT").agg(
+        F.sum("n").alias("n"), F.sum("score_sum").alias("score_sum"), F.sum("label_sum").alias("label_sum")
+    )
+    return out.select(
+        "MODEL_VERSION", "month", "INCOME_SEGMENT", F.col("n").cast("long").alias("n"),
+        (F.col("score_sum") / F.col("n")).alias("mean_score"),
+        (F.col("label_sum") / F.col("n")).alias("observed_default_rate"),
     )
 
 
