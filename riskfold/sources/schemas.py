@@ -1,4 +1,4 @@
-"""Declared schemas.  Jobs never infer types: a schema is part of each table's contract."""
+"""Declared schemas.  Jobs never infer types: a schema is part of each table's definition."""
 
 from __future__ import annotations
 
