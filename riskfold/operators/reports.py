@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskfold.functions import bands
 from riskfold.functions.columns import as_column
-from riskfold.functions.rates import percent_2dp, rate_aggregates
+from riskfold.functions.rates import exact_sum, percent_2dp, rate_aggregates, rounded_mean
 from riskfold.operators.features import FILTER_DIMENSIONS
 
 
@@ -140,12 +140,17 @@ def segment_cross_rates(mart: DataFrame, label: str = "TARGET") -> DataFrame:
 
 
 def portfolio_kpis(df: DataFrame, label: str = "TARGET", credit: str = "AMT_CREDIT") -> DataFrame:
-    """Customers, defaults, default rate % and mean credit (both to 2 places) in one row."""
-    return df.agg(
+    """Customers, defaults, default rate % and mean credit (both to 2 places, halves up) in one row."""
+    totals = df.agg(
         F.count(F.lit(1)).alias("Total_Customers"),
         F.coalesce(F.sum(label), F.lit(0)).cast("long").alias("Default_Customers"),
         percent_2dp(F.sum(label), F.count(label)).alias("Default_Rate_Percent"),
-        F.round(F.avg(credit), 2).alias("Average_Credit"),
+        exact_sum(credit).alias("__credit"),
+        F.count(credit).alias("__credit_n"),
+    )
+    return totals.select(
+        "Total_Customers", "Default_Customers", "Default_Rate_Percent",
+        rounded_mean("__credit", "__credit_n", 2).alias("Average_Credit"),
     )
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.functions.joins import bounded_broadcast
+from riskfold.functions.rates import exact_sum
 from riskfold.operators.features import FILTER_DIMENSIONS
 
 ID = "SELECTION_ID"
@@ -71,7 +72,7 @@ def combination_stats(mart: DataFrame, extra_keys: list[Column] | None = None, l
         F.count(F.lit(1)).alias("rows"),
         F.sum(label).alias("label_sum"),
         F.count(label).alias("label_count"),
-        F.sum("AMT_CREDIT").alias("credit_sum"),
+        exact_sum("AMT_CREDIT").alias("credit_sum"),
         F.count("AMT_CREDIT").alias("credit_count"),
     )
 
@@ -94,7 +95,7 @@ def matched_stats(stats: DataFrame, selections: DataFrame) -> DataFrame:
 
 def selection_kpis(mart: DataFrame, selections: DataFrame) -> DataFrame:
     """One KPI row per selection: customers, defaults, default rate % and mean credit."""
-    from riskfold.functions.rates import percent_2dp
+    from riskfold.functions.rates import percent_2dp, rounded_mean
 
     per_selection = matched_stats(combination_stats(mart), selections).groupBy(ID).agg(
         F.sum("rows").alias("rows"), F.sum("label_sum").alias("label_sum"),
@@ -107,7 +108,7 @@ def selection_kpis(mart: DataFrame, selections: DataFrame) -> DataFrame:
         F.coalesce("rows", F.lit(0)).cast("long").alias("Total_Customers"),
         F.coalesce("label_sum", F.lit(0)).cast("long").alias("Default_Customers"),
         percent_2dp(F.coalesce("label_sum", F.lit(0)), F.coalesce("label_count", F.lit(0))).alias("Default_Rate_Percent"),
-        F.round(F.try_divide(F.col("credit_sum"), F.col("credit_count")), 2).alias("Average_Credit"),
+        rounded_mean("credit_sum", "credit_count", 2).alias("Average_Credit"),
     )
 
 

@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.functions import bands
+from riskfold.functions.rates import exact_sum, rounded_mean
 from riskfold.operators import evaluation as ev
+from riskfold.operators import features, selections
+from riskfold.plans import scoring
 from riskfold.operators.upsert import latest_per_key
-from riskfold.plans.scoring import EVALUATION_ROWS_SQL
+from riskfold.plans.inputs import RISK_MART_SQL
+from riskfold.plans.scoring import EVALUATION_ROWS_SQL, LATEST_SCORES_SQL
+from riskfold.plans.selections import SELECTION_MATCHES_SQL
 from riskfold.sources import tables
 
 CALIBRATION_BINS = 10
@@ -64,6 +69,40 @@ def segment_score_drift(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def selection_prediction_kpis(spark: SparkSession, folder: str, threshold: float = ev.DEFAULT_THRESHOLD) -> DataFrame:
+    """Per saved selection and model version: prediction KPIs of the matching applicants.
+
+    An applicant matches a selection when its current application, cleaned and
+    banded as in the mart, passes the selection's filters.  Each applicant's
+    latest score under each version counts once.  Scores are joined to the
+    applicants' filter columns once and summed per filter combination and
+    version; selections are then matched against those few combinations.
+    One row per selection and version with at least one record.
+    """
+    apps = tables.loan_applications(spark, folder).select(*features.MART_INPUTS, "RECEIVED_AT")
+    current = features.fill_mart_inputs(latest_per_key(apps, ["SK_ID_CURR"], "RECEIVED_AT").drop("RECEIVED_AT"))
+    dims = features.add_risk_bands(features.add_applicant_features(current)).select(
+        "SK_ID_CURR", *features.FILTER_DIMENSIONS
+    )
+    latest = scoring.latest_score_rows(tables.score_log(spark, folder))
+    scored = latest.join(dims, "SK_ID_CURR")
+    stats = scored.groupBy(*features.FILTER_DIMENSIONS, "MODEL_VERSION").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col(ev.SCORE) >= threshold).alias("defaulters"),
+        exact_sum(ev.SCORE).alias("score_sum"),
+    )
+    matched = selections.matched_stats(stats, tables.filter_selections(spark, folder))
+    per = matched.groupBy(selections.ID, "MODEL_VERSION").agg(
+        F.sum("records").alias("records"), F.sum("defaulters").alias("defaulters"), F.sum("score_sum").alias("score_sum")
+    )
+    return per.select(
+        selections.ID, "MODEL_VERSION",
+        F.col("records").cast("long").alias("Prediction_Records"),
+        F.col("defaulters").cast("long").alias("Predicted_Defaulters"),
+        rounded_mean("score_sum", "records", 2, 100).alias("Avg_Default_Probability_Percent"),
+    )
+
+
 # Reference SQL (DuckDB); the tests compare the jobs with it.
 SCORE_CALIBRATION_SQL = f"""
 SELECT MODEL_VERSION, CAST(least(floor(p * 10), 9) AS INTEGER) AS score_bin,
@@ -87,3 +126,19 @@ SELECT MODEL_VERSION, strftime(SCORED_AT AT TIME ZONE 'UTC', '%Y-%m') AS month,
   CAST(count(*) AS BIGINT) AS n, avg(p) AS mean_score, avg(y) AS observed_default_rate
 FROM e LEFT JOIN cur USING (SK_ID_CURR) GROUP BY 1, 2, 3
 """
+
+_CURRENT_MART_SQL = RISK_MART_SQL.replace("FROM loan_applications", "FROM current_applications")
+
+SELECTION_PREDICTION_KPIS_SQL = SELECTION_MATCHES_SQL.replace(
+    f"WITH mart AS ({RISK_MART_SQL})",
+    "WITH current_applications AS (SELECT * FROM loan_applications "
+    "QUALIFY row_number() OVER (PARTITION BY SK_ID_CURR ORDER BY RECEIVED_AT DESC) = 1), "
+    f"mart AS ({_CURRENT_MART_SQL})",
+) + f"""
+SELECT m.SELECTION_ID, s.MODEL_VERSION, CAST(count(*) AS BIGINT) AS Prediction_Records,
+  CAST(count(*) FILTER (WHERE s.DEFAULT_PROBABILITY >= 0.55) AS BIGINT) AS Predicted_Defaulters,
+  CAST((20 * sum(CAST(round(s.DEFAULT_PROBABILITY * 1000) AS BIGINT)) + count(*)) // (2 * count(*)) AS DOUBLE) / 100
+    AS Avg_Default_Probability_Percent
+FROM matched m JOIN ({LATEST_SCORES_SQL}) s USING (SK_ID_CURR)
+GROUP BY 1, 2
+"""

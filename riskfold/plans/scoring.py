@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskfold.functions.joins import bounded_broadcast
+from riskfold.functions.rates import exact_sum, rounded_mean
 from riskfold.operators import evaluation as ev
 from riskfold.operators import features
 from riskfold.sources import tables
@@ -114,10 +115,14 @@ def prediction_review_kpis(spark: SparkSession, folder: str, threshold: float =
     """Per version: distinct scored records, predicted defaulters and mean score in percent."""
     deduped = ev.dedupe_scores(tables.score_log(spark, folder), keep=[ev.SCORE])
     s = F.col(ev.SCORE)
-    return deduped.groupBy("MODEL_VERSION").agg(
+    per = deduped.groupBy("MODEL_VERSION").agg(
         F.count(s).alias("Prediction_Records"),
         F.count_if(s >= threshold).alias("Predicted_Defaulters"),
-        F.round(F.avg(s) * 100, 2).alias("Avg_Default_Probability_Percent"),
+        exact_sum(s).alias("__sum"),
+    )
+    return per.select(
+        "MODEL_VERSION", "Prediction_Records", "Predicted_Defaulters",
+        rounded_mean("__sum", "Prediction_Records", 2, 100).alias("Avg_Default_Probability_Percent"),
     )
 
 
@@ -283,10 +288,12 @@ FROM ({THRESHOLD_SWEEP_SQL})
 QUALIFY row_number() OVER (PARTITION BY MODEL_VERSION ORDER BY f1 DESC, threshold) = 1
 """
 
+# Scores carry three decimals, so sums are exact in integer thousandths.
 PREDICTION_REVIEW_KPIS_SQL = """
 SELECT MODEL_VERSION, CAST(count(p) AS BIGINT) AS Prediction_Records,
   CAST(count(*) FILTER (WHERE p >= 0.55) AS BIGINT) AS Predicted_Defaulters,
-  round(100 * avg(p), 2) AS Avg_Default_Probability_Percent
+  CAST((20 * sum(CAST(round(p * 1000) AS BIGINT)) + count(p)) // nullif(2 * count(p), 0) AS DOUBLE) / 100
+    AS Avg_Default_Probability_Percent
 FROM (SELECT DISTINCT SCORE_ID, MODEL_VERSION, DEFAULT_PROBABILITY AS p FROM score_log)
 GROUP BY MODEL_VERSION
 """

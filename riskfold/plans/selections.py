@@ -71,7 +71,8 @@ DASHBOARD_SELECTION_KPIS_SQL = SELECTION_MATCHES_SQL + """
 SELECT i.SELECTION_ID, CAST(count(m.TARGET) AS BIGINT) AS Total_Customers,
   CAST(coalesce(sum(m.TARGET), 0) AS BIGINT) AS Default_Customers,
   CAST((20000 * sum(m.TARGET) + count(m.TARGET)) // nullif(2 * count(m.TARGET), 0) AS DOUBLE) / 100 AS Default_Rate_Percent,
-  round(avg(m.AMT_CREDIT), 2) AS Average_Credit
+  CAST((2 * sum(CAST(round(m.AMT_CREDIT * 100) AS BIGINT)) + count(m.AMT_CREDIT))
+       // nullif(2 * count(m.AMT_CREDIT), 0) AS DOUBLE) / 100 AS Average_Credit
 FROM ids i LEFT JOIN matched m USING (SELECTION_ID) GROUP BY i.SELECTION_ID
 """
 

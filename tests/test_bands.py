@@ -66,3 +66,15 @@ def test_rate_rounds_halves_away_from_zero(spark):
     assert got == [12.5, 0.0, 0.0, None]
     df = spark.createDataFrame([(1, 800)], "s long, n long")
     assert df.select(percent_2dp("s", "n")).first()[0] == 0.13
+
+
+def test_rounded_mean_is_exact_on_ties(spark):
+    from riskfold.functions.rates import exact_sum, rounded_mean
+
+    # 1.005 is stored as 1.00499999...; its printed value is a tie that rounds up.
+    df = spark.createDataFrame([("a", 1.005), ("b", 0.0025), ("b", 0.0)], "g string, x double")
+    agg = df.groupBy("g").agg(exact_sum("x").alias("s"), F.count("x").alias("n"))
+    got = {r["g"]: r["v"] for r in agg.select("g", rounded_mean("s", "n", 2).alias("v")).collect()}
+    assert got["a"] == 1.01
+    pct = {r["g"]: r["v"] for r in agg.select("g", rounded_mean("s", "n", 2, 100).alias("v")).collect()}
+    assert pct["b"] == 0.13
