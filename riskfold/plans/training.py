@@ -24,7 +24,7 @@ from riskfold.operators.features import (
     fill_mart_inputs,
     model_frame,
 )
-from riskfold.plans.inputs import RISK_MART_SQL, risk_mart
+from riskfold.plans.inputs import RISK_MART_SQL, risk_mart, table_fingerprint
 from riskfold.plans.scoring import current_rows
 from riskfold.session import work_path, work_root
 from riskfold.sources import schemas, snapshots, tables
@@ -90,11 +90,25 @@ def _split_encoded(spark: SparkSession, folder: str):
     return train, test, codes, sizes
 
 
+_BASELINES: dict = {}
+
+
+def baseline_model(spark: SparkSession, folder: str):
+    """The baseline logistic regression on the training split, fitted once per application.
+
+    Returns ``(model, scaled test rows)``.
+    """
+    key = _folder_key(spark, folder)
+    if key not in _BASELINES:
+        train, test, _, _ = trained_forest_inputs(spark, folder)
+        ready_train, ready_test = _scale_and_weigh(train, [train, test])
+        _BASELINES[key] = (models.fit_logistic_regression(ready_train, MODEL_FEATURES), ready_test)
+    return _BASELINES[key]
+
+
 def logistic_regression_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline logistic regression fitted on the training split, scored on the test split."""
-    train, test, _, _ = _split_encoded(spark, folder)
-    ready_train, ready_test = _scale_and_weigh(train, [train, test])
-    model = models.fit_logistic_regression(ready_train, MODEL_FEATURES)
+    model, ready_test = baseline_model(spark, folder)
     scored = models.positive_probability(model, ready_test, MODEL_FEATURES)
     return scored.select(
         "SK_ID_CURR", F.col("TARGET").alias("Actual_TARGET"), "Default_Probability",
@@ -103,10 +117,21 @@ def logistic_regression_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _FORESTS: dict = {}
+_SPLITS: dict = {}
 
 
 def _folder_key(spark: SparkSession, folder: str) -> str:
-    return hashlib.sha1(f"{spark.sparkContext.applicationId}|{folder}".encode()).hexdigest()[:16]
+    """Memo key: the application, the folder and the current version of its applications table."""
+    version = table_fingerprint(spark, tables.table_path(folder, "loan_applications"))
+    return hashlib.sha1(f"{spark.sparkContext.applicationId}|{folder}|{version}".encode()).hexdigest()[:16]
+
+
+def trained_forest_inputs(spark: SparkSession, folder: str):
+    """``(train, test, codes, sizes)`` of the encoded, split mart, computed once per application."""
+    key = _folder_key(spark, folder)
+    if key not in _SPLITS:
+        _SPLITS[key] = _split_encoded(spark, folder)
+    return _SPLITS[key]
 
 
 def trained_forest(spark: SparkSession, folder: str):
@@ -116,7 +141,7 @@ def trained_forest(spark: SparkSession, folder: str):
     """
     key = _folder_key(spark, folder)
     if key not in _FORESTS:
-        train, test, codes, sizes = _split_encoded(spark, folder)
+        train, test, codes, sizes = trained_forest_inputs(spark, folder)
         ready = models.with_class_weights(train, models.balanced_weights(sizes.train))
         model = models.fit_random_forest(ready, MODEL_FEATURES, seed=SEED)
         _FORESTS[key] = (model, codes, train, test)
@@ -151,8 +176,7 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 def trained_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline logistic regression, forest at 0.30 and forest at 0.55 on the same test split."""
     model, _, train, test = trained_forest(spark, folder)
-    ready_train, ready_test = _scale_and_weigh(train, [train, test])
-    lr = models.fit_logistic_regression(ready_train, MODEL_FEATURES)
+    lr, ready_test = baseline_model(spark, folder)
     lr_scores = models.positive_probability(lr, ready_test, MODEL_FEATURES)
     rf_scores = models.positive_probability(model, test, MODEL_FEATURES)
     rows = lr_scores.select(
