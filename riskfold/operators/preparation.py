@@ -85,7 +85,7 @@ def stratified_split_with_sizes(df: DataFrame, label: str = "TARGET", test_fract
     """``df`` with ``split`` = 'test' or 'train': exact per-class test quotas, seeded, partition-independent.
 
     Each row gets a 64-bit hash of its values and the seed; a class's test rows
-    are the quota rows with the smallest hashes.  One aggregate counts rows per
+    are the quota rows with the smallest hashes (a second hash breaks ties).  One aggregate counts rows per
     class and hash bucket (the hash's top bits); the class sizes, the quotas and
     the one bucket per class that straddles its quota all follow from that small
     histogram.  Only the straddling bucket's rows are ranked; every other row is
@@ -127,42 +127,37 @@ def stratified_split_with_sizes(df: DataFrame, label: str = "TARGET", test_fract
             need = F.when(is_c, F.lit(k)).otherwise(need)
 
     plain = marked.where(~in_cut).withColumn(split_col, F.when(below_cut, "test").otherwise("train"))
-    straddling = _split_straddling(marked.where(in_cut), df.columns, label, need, split_col)
+    straddling = _split_straddling(marked.where(in_cut), df.columns, label, need, split_col, seed)
     return plain.unionByName(straddling).drop("__h", "__b"), SplitSizes(counts, quotas)
 
 
-def _split_straddling(rows: DataFrame, columns: list[str], label: str, need, split_col: str) -> DataFrame:
-    """Give the first ``need`` rows (by hash, then values) of each class's straddling bucket to test.
+def _split_straddling(rows: DataFrame, columns: list[str], label: str, need, split_col: str, seed: int) -> DataFrame:
+    """Give the first ``need`` rows (by hash order) of each class's straddling bucket to test.
 
-    Identical rows are collapsed first (counted with map-side combining), so
-    ranking touches distinct rows only.  At most one group of identical rows
-    per class is split between test and train; its copies are numbered by a
-    prefix sum over partitions, so even a group holding a large share of the
-    table is never gathered into one task.
+    Rows are ordered by two independent 64-bit hashes of their values.  Rows
+    that agree on both (identical rows) are collapsed and counted first, with
+    map-side combining, so the ranking touches distinct rows only.  At most one
+    such group per class is split between test and train; its members are
+    numbered by a prefix sum over partitions, so even a group holding a large
+    share of the table is never gathered into one task.  The test count is
+    exact whatever the hashes do: only the choice between rows that agree on
+    both hashes is arbitrary.
     """
-    keys = [label, "__b", "__h", *columns]
-    rows = rows.withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
-    groups = rows.groupBy(*[F.col(quote(c)) for c in keys]).agg(F.count(F.lit(1)).alias("__copies"))
-    order = Window.partitionBy(label, "__b").orderBy("__h", *[F.col(quote(c)) for c in columns])
+    keys = [label, "__b", "__h", "__h2"]
+    second = F.xxhash64(F.lit(seed), F.lit("second"), *[F.col(quote(c)) for c in columns])
+    rows = rows.withColumns({"__h2": second, "__pid": F.spark_partition_id()}).checkpoint(eager=True)
+    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__copies"))
+    order = Window.partitionBy(label, "__b").orderBy("__h", "__h2")
     before = F.coalesce(F.sum("__copies").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    groups = groups.withColumn("__before", before).withColumn(
-        "__take", F.least(F.greatest(need - F.col("__before"), F.lit(0)), F.col("__copies"))
-    ).drop("__before")
-    renamed = [f"__g{i}" for i in range(len(keys))]
-    lookup = bounded_broadcast(groups.select(
-        *[F.col(quote(c)).alias(r) for c, r in zip(keys, renamed)], "__take", "__copies"
-    ))
-    cond = F.lit(True)
-    for c, r in zip(keys, renamed):
-        cond = cond & rows[quote(c)].eqNullSafe(lookup[r])
-    tagged = rows.join(lookup, cond).drop(*renamed)
+    groups = groups.withColumn("__take", F.least(F.greatest(need - before, F.lit(0)), F.col("__copies")))
+    tagged = rows.join(bounded_broadcast(groups), keys)
     whole = tagged.where((F.col("__take") == 0) | (F.col("__take") == F.col("__copies")))
     whole = whole.withColumn(split_col, F.when(F.col("__take") > 0, "test").otherwise("train"))
     partial = tagged.where((F.col("__take") > 0) & (F.col("__take") < F.col("__copies")))
     per_part = partial.groupBy(label, "__pid").agg(F.count(F.lit(1)).alias("__in_part"))
     offsets = per_part.withColumn("__offset", F.coalesce(F.sum("__in_part").over(
         Window.partitionBy(label).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    local = Window.partitionBy(label, "__pid").orderBy("__h")
+    local = Window.partitionBy(label, "__pid").orderBy("__h", "__h2")
     numbered = partial.withColumn("__local", F.row_number().over(local)).join(
         F.broadcast(offsets.select(label, "__pid", "__offset")), [label, "__pid"])
     numbered = numbered.withColumn(
