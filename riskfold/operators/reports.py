@@ -56,7 +56,7 @@ def fraction_rate(df: DataFrame, key: str, label: str = "TARGET") -> DataFrame:
     )
 
 
-# The hosted SQL report set: (report name, segment expression, needs positive income).
+# The SQL report set over raw rows: (report name, segment expression, needs positive income).
 def _raw_report_segments() -> list[tuple[str, Column, bool]]:
     credit_ratio = bands.ratio("AMT_CREDIT", "AMT_INCOME_TOTAL")
     annuity_ratio = bands.ratio("AMT_ANNUITY", "AMT_INCOME_TOTAL")

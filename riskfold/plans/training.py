@@ -36,8 +36,9 @@ SEED = 42
 def encoded_mart(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The model frame (null ratios read as 0) with strings encoded, and the code table."""
     mart = model_frame(risk_mart(spark, folder))
-    codes = preparation.label_codes(mart, MART_CATEGORICALS)
-    codes = codes.checkpoint(eager=True) if work_root(spark) else codes
+    work_root(spark)
+    # The code table is reused to encode current applications later; materialise it once.
+    codes = preparation.label_codes(mart, MART_CATEGORICALS).checkpoint(eager=True)
     return preparation.encode(mart, codes, MART_CATEGORICALS), codes
 
 
