@@ -24,7 +24,8 @@ from riskfold.llm import texts
 from riskfold.llm.word_hashes import HashFilter, SequenceHasher
 
 WINDOW_WORDS = 35
-ANCHOR_WORDS = 15
+#: Longer anchors are more in number, but repeat less often where no window does.
+ANCHOR_WORDS = 20
 #: Words of a text handled at a time; pieces overlap by a window, so none is lost.
 PIECE = 1 << 20
 
@@ -66,7 +67,10 @@ def _anchors(width: int) -> Callable:
 
 
 def _candidates(width: int, repeated: HashFilter, varied: HashFilter) -> Callable:
-    """A function of a text: what may repeat in it, as (anchor, hash, first window, number of windows)."""
+    """A function of a text: what may repeat in it, as (anchor, hash, first window, number of windows).
+
+    Half of the anchor's hash and the hash of the windows are 96 bits to compare.
+    """
     def find(text: bytes | None) -> tuple[list[int], list[int], list[int], list[int]]:
         parts = []
         for first, s in _pieces(text, width):
@@ -77,7 +81,7 @@ def _candidates(width: int, repeated: HashFilter, varied: HashFilter) -> Callabl
             within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             starts = np.repeat(s.starts[single], counts) + within
             parts.append((
-                np.concatenate([s.anchors[same], np.repeat(s.anchors[single], counts)]).view(np.int64),
+                np.concatenate([s.anchors[same], np.repeat(s.anchors[single], counts)]).astype(np.uint32).view(np.int32),
                 np.concatenate([s.whole[same], s.hasher.runs(starts, starts + width)]).view(np.int64),
                 np.concatenate([s.starts[same], starts]) + first,
                 np.concatenate([s.counts[same], np.ones(len(starts), np.int64)])))
@@ -111,11 +115,11 @@ def repeated_windows(documents: DataFrame, key: str = "doc_id", text: str = "tex
              .filter("times > 1").select("anchor", (F.col("least") != F.col("most")).alias("varied")).checkpoint())
     repeated, varied = HashFilter.of(seeds, "anchor"), HashFilter.of(seeds.filter("varied"), "anchor")
     search = texts.per_text(lambda: _candidates(width, repeated, varied),
-                            "anchors array<long>, hashes array<long>, starts array<int>, counts array<int>", raw=True)
-    candidates = (documents.select(F.col(key).alias("key"), search(text).alias("found"))
-                  .select("key", F.explode(F.arrays_zip("found.anchors", "found.hashes", "found.starts", "found.counts")).alias("at"))
+                            "anchors array<int>, hashes array<long>, starts array<int>, counts array<int>", raw=True)
+    searched = documents.select(F.col(key).alias("key"), search(text).alias("found")).select("key", "found.*").checkpoint()
+    candidates = (searched.select("key", F.explode(F.arrays_zip("anchors", "hashes", "starts", "counts")).alias("at"))
                   .select("key", F.col("at.anchors").alias("anchor"), F.col("at.hashes").alias("hashed"),
-                          F.col("at.starts").alias("start"), F.col("at.counts").alias("windows"))).checkpoint()
+                          F.col("at.starts").alias("start"), F.col("at.counts").alias("windows")))
     twice = candidates.groupBy("anchor", "hashed").agg(F.count("*").alias("times")).filter("times > 1").drop("times")
     return texts.join_groups(candidates, twice, ["anchor", "hashed"]).select("key", "start", "windows")
 

@@ -73,7 +73,7 @@ class HashFilter:
     """
 
     def __init__(self, bits: int, pages: dict[int, bytes]) -> None:
-        self.shift = np.uint64(64 - bits)
+        self.last = np.uint64((1 << bits) - 1)
         self.places = np.zeros(1 << (bits - 3), np.uint8)
         for page, places in pages.items():
             start = page << (PAGE_BITS - 3)
@@ -83,11 +83,11 @@ class HashFilter:
     def of(cls, hashes: DataFrame, column: str, most_bits: int = 27) -> HashFilter:
         """The filter of a column of 64-bit hashes, with 16 bits for each of them or as many as it may take."""
         bits = min(most_bits, max(PAGE_BITS + 1, math.ceil(math.log2(16 * max(1, hashes.count())))))
-        place = F.shiftrightunsigned(column, 64 - bits)
+        place = F.col(column).bitwiseAND(F.lit((1 << bits) - 1))  # the last bits are even where small hashes were chosen
         pages = (hashes.select(place.alias("place")).groupBy(F.shiftright("place", PAGE_BITS).alias("page"))
                  .agg(F.bitmap_construct_agg(F.col("place") % (1 << PAGE_BITS)).alias("places")))
         return cls(bits, {row["page"]: bytes(row["places"]) for row in pages.collect()})
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
-        place = hashes >> self.shift
+        place = hashes & self.last
         return (self.places[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
