@@ -59,14 +59,18 @@ def directories(sized: DataFrame, limit: int) -> list[tuple[int, DataFrame]]:
         sized = sized.join(over, _node("hashed", depth) == F.col("parent"), "left_semi")
 
 
-def assign_shards(rows: DataFrame, limit: int = DEFAULT_LIMIT, key: str = "doc_id", text: str = "text") -> DataFrame:
+def assign_shards(rows: DataFrame, limit: int = DEFAULT_LIMIT, key: str = "doc_id", text: str = "text",
+                  carry: Column | None = None) -> DataFrame:
     """A struct of the row and its shard: row, shard (its hash prefix as binary digits), shard_rows, shard_bytes.
 
+    ``carry`` is a struct to return in place of the whole row; without the text in
+    it, no text is moved.
+
     No shard holds more than ``limit`` bytes of text, unless a single text does
     or rows repeat both key and text; such rows stay together.  A null text has
     no bytes.  The empty prefix is the only shard of a small table.
     """
-    placed = rows.select(F.struct("*").alias("row"), F.xxhash64(key, text).alias("hashed"))
+    placed = rows.select((F.struct("*") if carry is None else carry).alias("row"), F.xxhash64(key, text).alias("hashed"))
     sized = rows.select(F.xxhash64(key, text).alias("hashed"),
                         F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("size"))
     found = [F.lit(None)]
@@ -83,6 +87,6 @@ def assign_shards(rows: DataFrame, limit: int = DEFAULT_LIMIT, key: str = "doc_i
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard, such that no shard holds more than 16 MB of text."""
     texts.checkpoints(spark)
-    documents = texts.documents(spark, folder).select("doc_id", "text")
-    return assign_shards(documents).select("row.doc_id", F.octet_length("row.text").alias("n_bytes"), "shard",
-                                           "shard_rows", "shard_bytes")
+    placed = assign_shards(texts.documents(spark, folder),
+                           carry=F.struct("doc_id", F.octet_length("text").alias("n_bytes")))
+    return placed.select("row.doc_id", "row.n_bytes", "shard", "shard_rows", "shard_bytes")
