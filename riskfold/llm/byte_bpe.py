@@ -16,6 +16,7 @@ import struct
 from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import regex
@@ -32,7 +33,7 @@ MATCH_LEAF = 64
 #: No alternative of the pattern looks further than so many characters from where a match starts, or one past its end.
 SHORT_REACH = 3
 #: Matches whose ids are remembered per task; beyond so many the memory starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 
@@ -54,11 +55,25 @@ class Codec:
     split: str = SPLIT
     _known: dict[str, bytes] = field(default_factory=dict)
 
-    def __post_init__(self) -> None:
-        self._matches = regex.compile(self.split)
-        self._tokens = {rank: token for token, rank in self.ranks.items()}
-        self._short = tiktoken.Encoding("short", pat_str=self.split, mergeable_ranks=self.ranks, special_tokens={})
-        self._leaf = tiktoken.Encoding("leaf", pat_str="(?s).+", mergeable_ranks=self.ranks, special_tokens={})
+    # Only what a task uses is built: decoding needs no encoder.
+
+    @cached_property
+    def _matches(self) -> regex.Pattern:
+        return regex.compile(self.split)
+
+    @cached_property
+    def _tokens(self) -> dict[int, bytes]:
+        return {rank: token for token, rank in self.ranks.items()}
+
+    @cached_property
+    def _short(self) -> tiktoken.Encoding:
+        """The library's encoder, for short texts."""
+        return tiktoken.Encoding("short", pat_str=self.split, mergeable_ranks=self.ranks, special_tokens={})
+
+    @cached_property
+    def _leaf(self) -> tiktoken.Encoding:
+        """The same for a single match of the pattern."""
+        return tiktoken.Encoding("leaf", pat_str="(?s).+", mergeable_ranks=self.ranks, special_tokens={})
 
     # One match of the pattern.  Short ones go to the library; longer ones are halved, and their borders merged here.
 

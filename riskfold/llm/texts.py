@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from riskfold.session import work_root
 
+#: Results of so many texts leave Python together, which bounds what a worker holds.
+ROWS_AT_A_TIME = 500
 ARROW_TYPES = {
     "boolean": pa.bool_(), "int": pa.int32(), "long": pa.int64(), "double": pa.float64(),
     "string": pa.string(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()),
@@ -53,14 +55,13 @@ def per_text(make: Callable[[], Callable], fields: str, raw: bool = False) -> Ca
         return pa.StructArray.from_arrays([pa.array(v, kind) for v, kind in zip(values, arrow)], names=list(names))
 
     def of_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        answer = make()
-        for batch in batches:
-            yield structs(answer, (batch,))
+        yield from of_columns((batch,) for batch in batches)
 
     def of_columns(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         answer = make()
         for batch in batches:
-            yield structs(answer, batch)
+            for start in range(0, len(batch[0]), ROWS_AT_A_TIME):
+                yield structs(answer, tuple(column.slice(start, ROWS_AT_A_TIME) for column in batch))
 
     def apply(text: str | Column, *more: str | Column) -> Column:
         run, taken = (of_columns, Iterator[tuple[pa.Array, ...]]) if more else (of_text, Iterator[pa.Array])

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 PAGE_BITS = 15
 _STEP = 0x5851F42D4C957F2D
 _MIX = np.uint64(0x9E3779B97F4A7C15)
