@@ -20,7 +20,7 @@ LEAST_QUALITY = 0.5
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the compression classifier calls good; it learns from the labelled ones among them."""
-    model = quality.train(quality.labelled_documents(spark, sf_dir, docs))
+    model = quality.train(quality.known_marks(spark, sf_dir), docs)
     return docs.filter(quality.score(model)("text")["score"] >= LEAST_QUALITY)
 
 

@@ -116,13 +116,16 @@ def fit(rows: list[tuple[bytes, int]], good_share: float = 0.5) -> QualityModel:
     return QualityModel(good, bad, typical, slope, intercept)
 
 
-def train(labelled: DataFrame, key: str = "doc_id", label: str = "quality", text: str = "text",
-          most: int = TRAINING_TEXTS) -> QualityModel:
-    """Fit on about ``most`` labelled texts of each label; the curve follows the labels' shares among all labelled rows."""
-    rows = labelled.select(key, label, text).filter(F.col(label).isNotNull())
-    good_share = rows.agg(F.avg(label)).first()[0]
-    sample = texts.bounded_sample(rows, label, key, most).select(F.coalesce(text, F.lit("")).alias("text"), label)
-    return fit(sorted((row["text"].encode(), row[label]) for row in sample.collect()),
+def train(marks: DataFrame, documents: DataFrame | None = None, key: str = "doc_id", label: str = "quality",
+          text: str = "text", most: int = TRAINING_TEXTS) -> QualityModel:
+    """Fit on about ``most`` labelled texts of each label; the curve follows the labels' shares among all marks.
+
+    ``documents`` holds the texts when ``marks`` does not.
+    """
+    good_share = marks.agg(F.avg(label)).first()[0]
+    sample = texts.labelled_sample(marks, label, key, text, most, documents)
+    rows = sample.select(F.coalesce(text, F.lit("")).alias("text"), label).collect()
+    return fit(sorted((row["text"].encode(), row[label]) for row in rows),
                0.5 if good_share is None else min(0.999, max(0.001, good_share)))
 
 
@@ -131,16 +134,15 @@ def score(model: QualityModel):
     return texts.per_text(model.scorer, "score double", raw=True)
 
 
-def labelled_documents(spark: SparkSession, folder: str, documents: DataFrame) -> DataFrame:
-    """The documents whose labels may be learnt from: id, text, quality; fold 1 of 3 is never among them."""
-    marks = texts.labels(spark, folder).filter(texts.fold("doc_id", 3) != 1).select("doc_id", "quality")
-    return documents.select("doc_id", "text").join(marks, "doc_id")
+def known_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality labels that may be learnt from; fold 1 of 3 is never among them."""
+    return texts.labels(spark, folder).filter(texts.fold("doc_id", 3) != 1).select("doc_id", "quality")
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, learnt from the labels of two thirds of them; good from 0.5."""
     documents = texts.documents(spark, folder)
-    model = train(labelled_documents(spark, folder, documents))
+    model = train(known_marks(spark, folder), documents)
     return (documents.select("doc_id", (texts.fold("doc_id", 3) == 1).alias("held_out"),
                              score(model)("text").alias("found"))
             .select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted")))

@@ -90,6 +90,20 @@ def bounded_sample(rows: DataFrame, group: str, key: str, most: int) -> DataFram
     return rows.filter(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_003)) < wanted * 1_000_003)
 
 
+def labelled_sample(marks: DataFrame, label: str, key: str, text: str, most: int,
+                    documents: DataFrame | None = None) -> DataFrame:
+    """A bounded sample of labelled texts: key, label, text.  Rows without a label are left out.
+
+    ``documents`` holds the texts when ``marks`` does not.  Then only ids are
+    sampled first; these are few by construction, so they are broadcast and no
+    text is shuffled.
+    """
+    marks = marks.filter(F.col(label).isNotNull())
+    if documents is None:
+        return bounded_sample(marks.select(key, label, text), label, key, most)
+    return documents.select(key, text).join(F.broadcast(bounded_sample(marks.select(key, label), label, key, most)), key)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join many rows to one row per group, where a group may hold a large share of the rows.
 

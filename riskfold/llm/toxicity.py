@@ -120,11 +120,13 @@ def fit(slots: list[np.ndarray], rates: list[np.ndarray], marks: np.ndarray) ->
     return ToxicityModel((weights * ratio * RATE_SCALE).astype(np.float32), float(bias))
 
 
-def train(labelled: DataFrame, key: str = "doc_id", label: str = "toxic", text: str = "text",
-          most: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Fit on about ``most`` labelled texts of each label; only their hashed features leave the executors."""
-    rows = labelled.select(key, label, text).filter(F.col(label).isNotNull())
-    sample = texts.bounded_sample(rows, label, key, most)
+def train(marks: DataFrame, documents: DataFrame | None = None, key: str = "doc_id", label: str = "toxic",
+          text: str = "text", most: int = TRAINING_TEXTS) -> ToxicityModel:
+    """Fit on about ``most`` labelled texts of each label; only their hashed features leave the executors.
+
+    ``documents`` holds the texts when ``marks`` does not.
+    """
+    sample = texts.labelled_sample(marks, label, key, text, most, documents)
     extract = texts.per_text(lambda: features, "slots array<int>, rates array<float>")
     table = sample.select(F.col(label).alias("mark"), extract(text).alias("found")).toArrow()
     found = table.column("found").combine_chunks()
@@ -141,7 +143,7 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of every document, learnt from the labels of two thirds of them; toxic from 0.7."""
     documents = texts.documents(spark, folder)
     marks = texts.labels(spark, folder).filter(texts.fold("doc_id", 3) != 1).select("doc_id", "toxic")
-    model = train(documents.select("doc_id", "text").join(marks, "doc_id"))
+    model = train(marks, documents)
     return (documents.select("doc_id", (texts.fold("doc_id", 3) == 1).alias("held_out"),
                              score(model)("text").alias("found"))
             .select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.7).cast("int").alias("predicted")))
