@@ -15,16 +15,14 @@ _MART_PLANS: dict[tuple, CleaningPlan] = {}
 
 
 def table_fingerprint(spark: SparkSession, path: str) -> tuple:
-    """(name, size, modification time) of every file under ``path``: changes when the data does."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    """Bytes, files and modification time of a table: changes when the data does.
+
+    Two calls to the file system, however many files the table has.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(hpath, True)
-    out = []
-    while files.hasNext():
-        st = files.next()
-        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return tuple(sorted(out))
+    summary = fs.getContentSummary(hpath)
+    return summary.getLength(), summary.getFileCount(), fs.getFileStatus(hpath).getModificationTime()
 
 
 def raw_applications(spark: SparkSession, folder: str) -> DataFrame:

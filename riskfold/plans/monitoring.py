@@ -51,7 +51,7 @@ def segment_score_drift(spark: SparkSession, folder: str) -> DataFrame:
     rows = ev.evaluation_rows(tables.score_log(spark, folder)).withColumn("month", ev.utc_month("SCORED_AT"))
     apps = tables.loan_applications(spark, folder).select("SK_ID_CURR", "AMT_INCOME_TOTAL", "RECEIVED_AT")
     current = latest_per_key(apps, ["SK_ID_CURR"], "RECEIVED_AT").select(
-        "SK_ID_CURR", bands.income_segment(F.coalesce(F.col("AMT_INCOME_TOTAL"), F.lit(0.0))).alias("INCOME_SEGMENT")
+        "SK_ID_CURR", bands.income_segment(F.coalesce(F.nanvl("AMT_INCOME_TOTAL", F.lit(0.0)), F.lit(0.0))).alias("INCOME_SEGMENT")
     )
     per_applicant = rows.groupBy("MODEL_VERSION", "month", "SK_ID_CURR").agg(
         F.count(F.lit(1)).alias("n"),

@@ -11,6 +11,7 @@ from riskfold.operators.quality import column_kind as _kind
 from riskfold.plans.inputs import RISK_MART_SQL, cleaning_plan, raw_applications
 from riskfold.plans.inputs import clean_applications as cleaned
 from riskfold.sources.schemas import LOAN_APPLICATIONS as _RAW
+from riskfold.sources.tables import table_path
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,8 +30,8 @@ def table_shape(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw column with its type and cleaning kind (numeric, categorical, other)."""
-    return quality.schema_profile(raw_applications(spark, folder))
+    """Every column that the files of the raw table hold, with its type and cleaning kind (numeric, categorical, other)."""
+    return quality.schema_profile(spark.read.parquet(table_path(folder, "loan_applications")))
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -164,8 +164,7 @@ def train_default_model(spark: SparkSession, folder: str) -> DataFrame:
     model, _, _, test = trained_forest(spark, folder)
     predictions = _prediction_rows(model, test)
     base = work_path(spark, "predictions")
-    snapshots.publish(predictions, base)
-    return snapshots.read_latest(spark, base, schemas.PREDICTIONS)
+    return spark.read.schema(schemas.PREDICTIONS).parquet(snapshots.publish(predictions, base))
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,8 +215,7 @@ def score_current_applications(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("Default_Probability") >= THRESHOLD).cast("int").alias("Predicted_TARGET"),
     )
     base = work_path(spark, "current_scores")
-    snapshots.publish(out, base)
-    return snapshots.read_latest(spark, base, out.schema)
+    return spark.read.schema(out.schema).parquet(snapshots.publish(out, base))
 
 
 def fill_mart_inputs_columns():
