@@ -1,29 +1,21 @@
 """Join helpers.
 
-``bounded_broadcast`` materialises a small side (an aggregate, a lookup list)
-into the shared checkpoint folder, counts it, and marks it for broadcast only
-when the count is under a bound.  Above the bound the caller's join falls back
-to a shuffle join.  Checkpointing first means the small side is computed once
-and its lineage is cut, so losing an executor never recomputes the scan that
-produced it.
+``stored_lookup`` writes a small side (an aggregate, a lookup list) to the
+shared work folder and reads it back.  It is computed once, its lineage is cut,
+and Spark knows its size in bytes: a side within
+``spark.sql.autoBroadcastJoinThreshold`` is broadcast, a larger one is joined
+by a shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskfold.session import work_root
+from riskfold.session import run_id, work_path
 
-# Small sides here are lookups and aggregates; half a million narrow rows stays well under
-# the memory a broadcast may take on an executor.
-DEFAULT_BROADCAST_ROWS = 500_000
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` materialised, with a broadcast hint only when it holds at most ``max_rows`` rows."""
-    work_root(df.sparkSession)
-    small = df.checkpoint(eager=True)
-    if small.count() <= max_rows:
-        return F.broadcast(small)
-    return small
+def stored_lookup(df: DataFrame) -> DataFrame:
+    """``df`` written once and read back, so that joins with it are planned by its size in bytes."""
+    path = work_path(df.sparkSession, "lookups", run_id())
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,10 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.plans import (
-    monitoring, pipelines, quality, reports, scoring, selections, statistics, streams, training,
+    decisions, history, monitoring, pipelines, quality, reports, scoring, selections, statistics, streams, training,
 )
 
-_MODULES = (quality, reports, selections, statistics, scoring, monitoring, training, pipelines, streams)
+_MODULES = (quality, reports, selections, statistics, scoring, monitoring, decisions, history, training, pipelines, streams)
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -22,6 +22,7 @@ def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
             fn = getattr(module, name)
             if not inspect.isfunction(fn) or name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            if list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]:
+            signature = inspect.signature(fn)
+            if list(signature.parameters)[:2] == ["spark", "folder"] and signature.return_annotation == "DataFrame":
                 jobs[name] = fn
     return jobs

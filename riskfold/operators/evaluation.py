@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskfold.functions.joins import bounded_broadcast
+from riskfold.functions.joins import stored_lookup
 
 SCORE = "DEFAULT_PROBABILITY"
 LABEL = "ACTUAL_TARGET"
@@ -173,7 +173,7 @@ def exact_auc(hist: DataFrame, group: list[str], score: str = SCORE) -> DataFram
     )
     within = Window.partitionBy("__part", *group).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("__below", F.coalesce(F.sum("neg").over(within), F.lit(0)))
-    joined = local.join(bounded_broadcast(offsets), [*group, "__part"])
+    joined = local.join(stored_lookup(offsets), [*group, "__part"])
     below = F.col("__offset") + F.col("__below")
     sums = joined.groupBy(*group).agg(
         F.sum("pos").cast("long").alias("positives"),
@@ -185,28 +185,31 @@ def exact_auc(hist: DataFrame, group: list[str], score: str = SCORE) -> DataFram
     return sums.select(*group, "positives", "negatives", auc.alias("auc"))
 
 
-def binned_auc(hist: DataFrame, group: list[str], bins: int = 1000, score: str = SCORE) -> DataFrame:
-    """Trapezoid ROC area with at most ``bins`` equal-width score thresholds on [0, 1].
+def quantile_auc(rows: DataFrame, group: list[str], thresholds: int = 1000, score: str = SCORE,
+                 label: str = LABEL) -> DataFrame:
+    """ROC area from at most ``thresholds`` scores, for each group that has both classes.
 
-    Scores are rounded down into bins first, so each group has at most ``bins``
-    rows before the running sum: the window is bounded by construction.
+    Half of the thresholds are quantiles of the positives' scores and half of
+    the negatives', so they lie where the scores do.  Each stands for an equal
+    share of its class, which keeps the area within about two shares of the
+    exact one.  Both come from one aggregate that combines before the shuffle.
     """
-    b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
-    binned = hist.groupBy(*group, b.alias("__bin")).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    before = Window.partitionBy(*group).orderBy("__bin").rowsBetween(Window.unboundedPreceding, -1)
-    with_below = binned.withColumn("__below", F.coalesce(F.sum("neg").over(before), F.lit(0)))
-    sums = with_below.groupBy(*group).agg(
-        F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-        F.sum(F.col("pos") * (F.col("__below") + F.col("neg") / 2.0)).alias("__num"),
-    )
-    den = F.col("P").cast("double") * F.col("N").cast("double")
-    return sums.where((F.col("P") > 0) & (F.col("N") > 0)).select(*group, (F.col("__num") / den).alias("auc"))
+    share = thresholds // 2
+    points = F.array(*[F.lit((i + 0.5) / share) for i in range(share)])
+
+    def quantiles(value: int) -> Column:
+        return F.percentile_approx(F.when(F.col(label) == value, F.col(score)), points, F.lit(20 * share))
+
+    def lower(p: Column) -> Column:
+        """Negatives scoring below ``p``; a tie counts one half."""
+        return (F.size(F.filter("__neg", lambda n: n < p)) + F.size(F.filter("__neg", lambda n: n <= p))) / 2.0
+
+    ends = rows.groupBy(*group).agg(quantiles(1).alias("__pos"), quantiles(0).alias("__neg"))
+    ends = ends.where(F.col("__pos").isNotNull() & F.col("__neg").isNotNull())
+    area = F.aggregate("__pos", F.lit(0.0), lambda total, p: total + lower(p)) / float(share * share)
+    return ends.select(*group, area.alias("auc"))
 
 
 def utc_month(ts: str) -> Column:
     """'YYYY-MM' of a timestamp in UTC, whatever the session time zone."""
     return F.date_format(F.to_utc_timestamp(F.col(ts), F.current_timezone()), "yyyy-MM")
-
-
-def utc_hour_window(ts: str) -> Column:
-    return F.window(F.col(ts), "1 hour")

@@ -84,15 +84,15 @@ def check_mart_inputs(raw: DataFrame, plan: CleaningPlan | None = None) -> None:
         raise MissingMartInput("mart input columns missing after cleaning: " + ", ".join(missing))
 
 
-def fill_mart_inputs(raw: DataFrame) -> DataFrame:
-    """The mart's input columns, cleaned exactly as the full cleaning step would."""
+def fill_mart_inputs(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The mart's input columns, cleaned exactly as the full cleaning step would, and the columns ``keep`` as they are."""
     numeric, categorical = numeric_and_categorical(raw, list(MART_INPUTS))
-    return fill_nulls(raw.select(*MART_INPUTS), numeric, categorical)
+    return fill_nulls(raw.select(*MART_INPUTS, *keep), numeric, categorical)
 
 
-def mart_from_clean(clean: DataFrame) -> DataFrame:
-    """Derive features and bands from cleaned applications and project the mart."""
-    return add_risk_bands(add_applicant_features(clean)).select(*MART_COLUMNS)
+def mart_from_clean(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Derive features and bands from cleaned applications and project the mart, followed by the columns ``keep``."""
+    return add_risk_bands(add_applicant_features(clean)).select(*MART_COLUMNS, *keep)
 
 
 def build_mart(raw: DataFrame, plan: CleaningPlan | None = None) -> DataFrame:

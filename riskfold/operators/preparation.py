@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.functions.columns import quote
-from riskfold.functions.joins import bounded_broadcast
+from riskfold.functions.joins import stored_lookup
 
 
 def label_codes(df: DataFrame, columns) -> DataFrame:
@@ -28,8 +28,8 @@ def label_codes(df: DataFrame, columns) -> DataFrame:
 
 
 def encode(df: DataFrame, codes: DataFrame, columns) -> DataFrame:
-    """Replace each string column by its code (a broadcast lookup behind a size check)."""
-    lookup = bounded_broadcast(codes)
+    """Replace each string column by its code (a lookup join)."""
+    lookup = stored_lookup(codes)
     out = df
     for c in columns:
         one = lookup.where(F.col("column_name") == c).select(
@@ -39,11 +39,6 @@ def encode(df: DataFrame, codes: DataFrame, columns) -> DataFrame:
     return out.select(*df.columns)
 
 
-def class_counts(df: DataFrame, label: str = "TARGET") -> dict:
-    """Rows per label value (a bounded action: one row per class)."""
-    return {r[0]: int(r[1]) for r in df.groupBy(label).count().collect()}
-
-
 def stratified_quotas(counts: dict, test_fraction: float = 0.2) -> dict:
     """Test rows per class: ``ceil(fraction x n)`` shared in proportion to class size.
 
@@ -150,7 +145,7 @@ def _split_straddling(rows: DataFrame, columns: list[str], label: str, need, spl
     order = Window.partitionBy(label, "__b").orderBy("__h", "__h2")
     before = F.coalesce(F.sum("__copies").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     groups = groups.withColumn("__take", F.least(F.greatest(need - before, F.lit(0)), F.col("__copies")))
-    tagged = rows.join(bounded_broadcast(groups), keys)
+    tagged = rows.join(stored_lookup(groups), keys)
     whole = tagged.where((F.col("__take") == 0) | (F.col("__take") == F.col("__copies")))
     whole = whole.withColumn(split_col, F.when(F.col("__take") > 0, "test").otherwise("train"))
     partial = tagged.where((F.col("__take") > 0) & (F.col("__take") < F.col("__copies")))

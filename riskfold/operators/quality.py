@@ -181,12 +181,3 @@ def clean_applications(df: DataFrame, max_null_fraction: float = DEFAULT_MAX_NUL
 def residual_null_audit(clean: DataFrame) -> DataFrame:
     """Columns of a cleaned table that still hold nulls, with counts."""
     return columns_with_nulls(null_counts(clean))
-
-
-def plan_as_frame(spark: SparkSession, plan: CleaningPlan) -> DataFrame:
-    """The cleaning plan as ``(column_name, null_count, null_fraction, dropped)`` rows."""
-    rows = [
-        (c, n, (n / plan.row_count) if plan.row_count else None, c in plan.dropped)
-        for c, n in plan.null_counts.items()
-    ]
-    return spark.createDataFrame(rows, "column_name string, null_count long, null_fraction double, dropped boolean")

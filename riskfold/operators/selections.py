@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.functions.joins import bounded_broadcast
+from riskfold.functions.joins import stored_lookup
 from riskfold.functions.rates import exact_sum
 from riskfold.operators.features import FILTER_DIMENSIONS
 
@@ -87,9 +87,9 @@ def matched_stats(stats: DataFrame, selections: DataFrame) -> DataFrame:
 
     work_root(stats.sparkSession)
     stats = stats.checkpoint(eager=True)
-    combos = bounded_broadcast(stats.select(*FILTER_DIMENSIONS).distinct())
+    combos = stored_lookup(stats.select(*FILTER_DIMENSIONS).distinct())
     allowed = allowed_values(selections, dimension_values(combos))
-    matches = bounded_broadcast(match_combinations(combos, allowed))
+    matches = stored_lookup(match_combinations(combos, allowed))
     return stats.join(matches, list(FILTER_DIMENSIONS))
 
 
@@ -156,8 +156,8 @@ def selection_top_groups(mart: DataFrame, selections: DataFrame, column: str = "
 
 def selection_rows(mart: DataFrame, selections: DataFrame) -> DataFrame:
     """Every (selection, matching mart row) pair, mart values unchanged."""
-    combos = bounded_broadcast(mart.select(*FILTER_DIMENSIONS).distinct())
+    combos = stored_lookup(mart.select(*FILTER_DIMENSIONS).distinct())
     allowed = allowed_values(selections, dimension_values(combos))
-    matches = bounded_broadcast(match_combinations(combos, allowed))
+    matches = stored_lookup(match_combinations(combos, allowed))
     joined = mart.join(matches, list(FILTER_DIMENSIONS))
     return joined.select(ID, *mart.columns)

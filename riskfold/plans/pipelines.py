@@ -5,12 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskfold.operators import features, quality
 from riskfold.operators.upsert import KeyedSnapshotTable
 from riskfold.plans.inputs import RISK_MART_SQL
 from riskfold.session import run_id, work_path
-from riskfold.sources import schemas, snapshots, tables
+from riskfold.sources import csv_ingest, schemas, snapshots, tables
 
 
 @dataclass
@@ -50,12 +51,18 @@ def build_risk_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Whitespace is data (labels may carry tabs or no-break spaces), so nothing is trimmed.
+# Values with line breaks are quoted; null is an empty field, the empty string a quoted one.
 CSV_OPTIONS = {
     "header": "true", "nullValue": "", "escape": '"',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 
 
+def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read an exported folder back with its declared schema, every value as it was written."""
+    return csv_ingest.restore_empty(spark.read.schema(schema).options(**csv_ingest.READ_OPTIONS).csv(path))
+
+
 def export_mart_csv(mart: DataFrame, out_base: str) -> str:
     """Publish the mart as a headered CSV folder (null as an empty field)."""
     return snapshots.publish(mart.select(*schemas.MART.names), out_base, fmt="csv", **CSV_OPTIONS)
@@ -63,7 +70,7 @@ def export_mart_csv(mart: DataFrame, out_base: str) -> str:
 
 def read_mart_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported mart back with the declared mart schema."""
-    return spark.read.schema(schemas.MART).options(**CSV_OPTIONS).csv(path)
+    return read_csv_export(spark, path, schemas.MART)
 
 
 def load_mart(spark: SparkSession, base: str, persist: bool = True) -> DataFrame:

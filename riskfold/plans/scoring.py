@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskfold.functions.joins import bounded_broadcast
+from riskfold.functions.joins import stored_lookup
 from riskfold.functions.rates import exact_sum, rounded_mean
 from riskfold.operators import evaluation as ev
 from riskfold.operators import features
+from riskfold.operators.upsert import latest_per_key
 from riskfold.sources import tables
 
 VERSION = ["MODEL_VERSION"]
@@ -61,9 +62,9 @@ def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     return ev.exact_auc(_eval_histogram(spark, folder), VERSION)
 
 
-def binned_roc_auc(spark: SparkSession, folder: str, bins: int = 1000) -> DataFrame:
-    """ROC AUC from at most ``bins`` score thresholds, per version with both classes."""
-    return ev.binned_auc(_eval_histogram(spark, folder), VERSION, bins)
+def binned_roc_auc(spark: SparkSession, folder: str, thresholds: int = 1000) -> DataFrame:
+    """ROC AUC from at most ``thresholds`` score quantiles, per version with both classes."""
+    return ev.quantile_auc(ev.evaluation_rows(tables.score_log(spark, folder)), VERSION, thresholds)
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +97,7 @@ def monthly_model_auc(spark: SparkSession, folder: str) -> DataFrame:
 def model_version_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every registered version at its own decision threshold, side by side."""
     registered = tables.model_versions(spark, folder).select("MODEL_VERSION", "ALGORITHM", "DECISION_THRESHOLD")
-    registered = bounded_broadcast(registered, 100_000)
+    registered = stored_lookup(registered)
     hist = _eval_histogram(spark, folder)
     at_own = hist.join(registered.select("MODEL_VERSION", "DECISION_THRESHOLD"), VERSION)
     conf = ev.confusion_from_histogram(at_own, VERSION, F.col("DECISION_THRESHOLD"))
@@ -164,9 +165,8 @@ def score_log_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("unknown_outcomes").cast("long").alias("unknown_outcomes"),
         F.sum(F.when(F.col("__known").isNull(), F.col("scores")).otherwise(0)).cast("long").alias("orphan_scores"),
     )
-    registered = bounded_broadcast(
-        tables.model_versions(spark, folder).select("MODEL_VERSION").distinct().withColumn("__reg", F.lit(True)),
-        100_000,
+    registered = stored_lookup(
+        tables.model_versions(spark, folder).select("MODEL_VERSION").distinct().withColumn("__reg", F.lit(True))
     )
     return per_version.join(registered, VERSION, "left").select(
         *per_version.columns, F.coalesce("__reg", F.lit(False)).alias("registered")
@@ -179,15 +179,9 @@ WATCHLIST_DETAIL = (
 )
 
 
-def current_rows(apps: DataFrame, key: str = "SK_ID_CURR", order: str = "RECEIVED_AT") -> DataFrame:
-    """The latest version (greatest ``order``) of each ``key``; copies tie harmlessly.
-
-    A ``max`` over a struct led by ``order``: an aggregate with map-side combining,
-    safe when one key holds a large share of the rows.
-    """
-    rest = [c for c in apps.columns if c not in (key, order)]
-    latest = apps.groupBy(key).agg(F.max(F.struct(order, *rest)).alias("__l"))
-    return latest.select(key, *[F.col(f"__l.{c}").alias(c) for c in [order, *rest]]).select(*apps.columns)
+def current_rows(apps: DataFrame) -> DataFrame:
+    """The latest version of each applicant's record."""
+    return latest_per_key(apps, ["SK_ID_CURR"], "RECEIVED_AT")
 
 
 def high_risk_watchlist(spark: SparkSession, folder: str, threshold: float = ev.DEFAULT_THRESHOLD,
@@ -204,7 +198,7 @@ def high_risk_watchlist(spark: SparkSession, folder: str, threshold: float = ev.
     order = Window.partitionBy("MODEL_VERSION").orderBy(F.desc(ev.SCORE), F.asc("SK_ID_CURR"))
     top = latest.withColumn("watch_rank", F.row_number().over(order).cast("int")).where(F.col("watch_rank") <= k)
     top = top.checkpoint(eager=True)
-    ids = bounded_broadcast(top.select("SK_ID_CURR").distinct())
+    ids = stored_lookup(top.select("SK_ID_CURR").distinct())
     apps = tables.loan_applications(spark, folder).select(*features.MART_INPUTS, "RECEIVED_AT")
     listed = apps.join(ids, "SK_ID_CURR", "left_semi")
     current = current_rows(listed).drop("RECEIVED_AT")

@@ -8,22 +8,28 @@ the output, typed by the schema.  Quoted fields may hold commas, quotes and
 line breaks (``multiLine``), so each file is read by one task: deliver many
 files rather than one huge one.
 
-Note: Spark reads a quoted empty field ``""`` as null, like an empty field.
+An empty field is null, and a quoted empty field ``""`` is an empty string.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskfold.functions.columns import quote
 from riskfold.sources import snapshots
 
 CORRUPT = "__corrupt_record"
 
+#: Stands for a quoted empty field while Spark reads, which would otherwise take it for null.
+EMPTY = f"empty {uuid.uuid4().hex}"
+
 READ_OPTIONS = {
+    "emptyValue": EMPTY,
     "header": "true",
     "multiLine": "true",
     "mode": "PERMISSIVE",
@@ -43,6 +49,14 @@ class IngestResult:
     quarantined: int
 
 
+def restore_empty(df: DataFrame) -> DataFrame:
+    """Empty strings in the place of the mark that ``READ_OPTIONS`` gives them."""
+    return df.select(*[
+        F.when(F.col(quote(f.name)) == EMPTY, "").otherwise(F.col(quote(f.name))).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(quote(f.name)) for f in df.schema
+    ])
+
+
 def read_csv_with_quarantine(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """``(rows, bad)``: typed rows, and ``(file_name, line_text)`` for records that did not parse."""
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
@@ -53,7 +67,7 @@ def read_csv_with_quarantine(spark: SparkSession, path: str, schema: T.StructTyp
     )
     # Materialise once: Spark does not allow a query over the corrupt-record column alone.
     parsed = raw.checkpoint(eager=True)
-    rows = parsed.where(F.col(CORRUPT).isNull()).select(*[f.name for f in schema.fields])
+    rows = restore_empty(parsed.where(F.col(CORRUPT).isNull()).select(*[f.name for f in schema.fields]))
     bad = parsed.where(F.col(CORRUPT).isNotNull()).select(
         F.col("__file").alias("file_name"), F.col(CORRUPT).alias("line_text")
     )

@@ -15,7 +15,7 @@ def spark():
     session = local_session("riskfold-tests", cores=8, shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="riskfold-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="riskfold-tests-"))
     yield session
 
 

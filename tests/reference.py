@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("loan_applications", "score_log", "model_versions", "filter_selections")
@@ -27,6 +28,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = out[c].dt.tz_convert("UTC").dt.tz_localize(None)
         if pd.api.types.is_datetime64_any_dtype(out[c]):
             out[c] = out[c].astype("datetime64[us]")
+        elif out[c].map(lambda v: isinstance(v, (list, np.ndarray))).any():
+            out[c] = out[c].map(tuple)
     return out
 
 

@@ -50,7 +50,7 @@ def test_exact_auc_matches_brute_force_across_partitions(spark):
         "MODEL_VERSION string, SCORE_ID long, ACTUAL_TARGET int, DEFAULT_PROBABILITY double",
     ).repartition(7)
     got = {r["MODEL_VERSION"]: r["auc"] for r in ev.exact_auc(ev.score_histogram(df, GROUP), GROUP).collect()}
-    binned = {r["MODEL_VERSION"]: r["auc"] for r in ev.binned_auc(ev.score_histogram(df, GROUP), GROUP).collect()}
+    binned = {r["MODEL_VERSION"]: r["auc"] for r in ev.quantile_auc(df, GROUP).collect()}
     for version in ("a", "b", "c"):
         labels = [y for v, y, _ in data if v == version]
         scores = [s for v, _, s in data if v == version]
@@ -92,3 +92,13 @@ def test_dedupe_counts_redeliveries_once(spark):
     df = _rows(spark, [1, 1, 0], [0.7, 0.7, 0.2]).withColumn("SCORE_ID", F.when(F.col("SCORE_ID") == 1, 0).otherwise(F.col("SCORE_ID")))
     rows = ev.evaluation_rows(df.withColumn("SK_ID_CURR", F.lit(1)).withColumn("SCORED_AT", F.current_timestamp()))
     assert rows.count() == 2
+
+
+def test_quantile_auc_follows_crowded_scores(spark):
+    """Scores that all lie within a thousandth of each other still give the right area."""
+    df = spark.range(20000).selectExpr(
+        "'m' AS MODEL_VERSION", "cast(pmod(hash(id), 10) = 0 AS int) AS ACTUAL_TARGET",
+        "0.08 + 0.001 * (pmod(xxhash64(id), 1000) / 1000 + if(pmod(hash(id), 10) = 0, 0.4, 0)) AS DEFAULT_PROBABILITY")
+    exact = ev.exact_auc(ev.score_histogram(df, GROUP), GROUP).first()["auc"]
+    assert 0.7 < exact < 0.95
+    assert abs(ev.quantile_auc(df, GROUP).first()["auc"] - exact) <= 0.01

@@ -8,7 +8,8 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
-from riskfold.operators.upsert import KeyedSnapshotTable, latest_per_key
+from riskfold.operators.upsert import KeyedSnapshotTable, MergeConflict, latest_per_key
+from riskfold.plans import pipelines
 from riskfold.sources import csv_ingest, snapshots
 from riskfold.sources.predictions import load_predictions
 from riskfold.sources.schemas import PREDICTIONS
@@ -68,10 +69,49 @@ def test_older_row_never_replaces_newer(spark, tmp_folder):
     assert _state(table.read()) == [(1, _ts(5), "restated")]
 
 
+def test_slower_of_two_merges_fails_and_changes_nothing(spark, tmp_folder, monkeypatch):
+    table = _table(spark, tmp_folder)
+    table.merge(spark.createDataFrame([ROWS[0]], SCHEMA))
+    stale = table._version()
+    table.merge(spark.createDataFrame([ROWS[3]], SCHEMA))
+    late = _table(spark, tmp_folder)
+    monkeypatch.setattr(late, "_version", lambda: stale)
+    with pytest.raises(MergeConflict):
+        late.merge(spark.createDataFrame([ROWS[4]], SCHEMA))
+    assert _state(table.read()) == [(1, _ts(1), "first"), (2, _ts(2), None)]
+
+
+def test_small_batch_leaves_other_buckets_alone(spark, tmp_folder):
+    table = _table(spark, tmp_folder)
+    table.merge(spark.createDataFrame([(i, _ts(1), 1.0, "old") for i in range(200)], SCHEMA))
+    before = table._version()[2]
+    table.merge(spark.createDataFrame([(7, _ts(2), 1.0, "new")], SCHEMA))
+    after = table._version()[2]
+    assert len(before) > 1 and sum(before[b] != after[b] for b in before) == 1
+    rows = {r["id"]: r["note"] for r in table.read().collect()}
+    assert len(rows) == 200 and rows[7] == "new" and rows[8] == "old"
+
+
+def test_runs_are_ordered_by_number(spark, tmp_folder):
+    base = os.path.join(tmp_folder, "out")
+    for i in range(11):
+        snapshots.publish(spark.createDataFrame([(i,)], "x int"), base)
+    assert snapshots.read_latest(spark, base, spark.createDataFrame([], "x int").schema).first()["x"] == 10
+
+
+def test_csv_export_keeps_every_string(spark, tmp_folder):
+    # Made-up values that CSV files easily lose.
+    values = ["", None, "a\nb", "a\r\nb", "x\ry", '"', 'say "no"', "a,b", " padded ", "\\", 'a\\"', "\t", "null", "e\u0301"]
+    df = spark.createDataFrame(list(enumerate(values)), "i int, s string").coalesce(1)
+    path = snapshots.publish(df, os.path.join(tmp_folder, "csv"), fmt="csv", **pipelines.CSV_OPTIONS)
+    back = pipelines.read_csv_export(spark, path, df.schema)
+    assert [r["s"] for r in back.orderBy("i").collect()] == values
+
+
 def test_uncommitted_run_is_invisible(spark, tmp_folder):
     base = os.path.join(tmp_folder, "out")
     first = snapshots.publish(spark.createDataFrame([(1,)], "x int"), base)
-    os.makedirs(os.path.join(base, "run=99999999T999999999999Z-halfdone"))
+    os.makedirs(os.path.join(base, "run=999999999999-halfdone"))
     assert os.path.basename(snapshots.latest_run(spark, base)) == os.path.basename(first)
 
 
