@@ -8,10 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.plans import (
-    decisions, history, monitoring, pipelines, quality, reports, scoring, selections, statistics, streams, training,
+    dashboard, decisions, history, monitoring, pipelines, quality, reports, scoring, selections, statistics, streams,
+    training, trials,
 )
 
-_MODULES = (quality, reports, selections, statistics, scoring, monitoring, decisions, history, training, pipelines, streams)
+_MODULES = (quality, reports, selections, statistics, scoring, monitoring, decisions, history, training,
+            trials, dashboard, pipelines, streams)
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -28,11 +28,10 @@ def label_codes(df: DataFrame, columns) -> DataFrame:
 
 
 def encode(df: DataFrame, codes: DataFrame, columns) -> DataFrame:
-    """Replace each string column by its code (a lookup join)."""
-    lookup = stored_lookup(codes)
+    """Replace each string column by its code; a value without one becomes null."""
     out = df
     for c in columns:
-        one = lookup.where(F.col("column_name") == c).select(
+        one = codes.where(F.col("column_name") == c).select(
             F.col("value").alias(f"__v_{c}"), F.col("code").alias(f"__code_{c}")
         )
         out = out.join(one, out[c] == one[f"__v_{c}"], "left").drop(c, f"__v_{c}").withColumnRenamed(f"__code_{c}", c)

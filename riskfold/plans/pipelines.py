@@ -5,8 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskfold.functions.rates import percent_2dp
 from riskfold.operators import features, quality
 from riskfold.operators.upsert import KeyedSnapshotTable
 from riskfold.plans.inputs import RISK_MART_SQL
@@ -82,15 +84,44 @@ def load_mart(spark: SparkSession, base: str, persist: bool = True) -> DataFrame
     return mart.persist() if persist else mart
 
 
-def register_clean_view(spark: SparkSession, folder: str, view: str = "credit_data") -> DataFrame:
-    """Register the cleaned applications with features and bands as a SQL view; returns it."""
-    raw = tables.loan_applications(spark, folder)
+def offer_clean_applications(raw: DataFrame, view: str = "credit_data") -> DataFrame:
+    """Clean raw applications, add features and bands, and offer them to SQL under the name ``view``."""
     clean = quality.apply_cleaning(raw, quality.plan_cleaning(raw))
     banded = features.add_risk_bands(features.add_applicant_features(clean))
     banded.createOrReplaceTempView(view)
     return banded
 
 
+def register_clean_view(spark: SparkSession, folder: str, view: str = "credit_data") -> DataFrame:
+    """Offer the cleaned applications of a folder to SQL."""
+    return offer_clean_applications(tables.loan_applications(spark, folder), view)
+
+
+#: The reports on the cleaned applications and the column that each groups by.
+CATALOG_REPORTS = {
+    "target": "TARGET", "education": "NAME_EDUCATION_TYPE", "occupation": "OCCUPATION_TYPE",
+    "income_segment": "INCOME_SEGMENT", "credit_burden": "CREDIT_RISK_BAND", "repayment_burden": "ANNUITY_RISK_BAND",
+}
+
+
+def catalog_reports(spark: SparkSession, table: str) -> DataFrame:
+    """All reports on the raw applications in a catalog table, from one scan of the view ``credit_data``.
+
+    ``target`` reports the mean income, ``education`` and ``occupation`` the
+    default rate as a fraction, the others the default rate in percent.
+    """
+    offer_clean_applications(tables.catalog_table(spark, table))
+    keys = F.inline(F.array(*[
+        F.struct(F.lit(report).alias("report"), F.col(column).cast("string").alias("segment"))
+        for report, column in CATALOG_REPORTS.items()]))
+    sums = spark.table("credit_data").select("TARGET", "AMT_INCOME_TOTAL", keys).groupBy("report", "segment").agg(
+        F.count(F.lit(1)).alias("total_customers"), F.sum("TARGET").alias("defaults"), F.avg("AMT_INCOME_TOTAL").alias("income"))
+    result = (F.when(F.col("report") == "target", F.col("income"))
+              .when(F.col("report").isin("education", "occupation"), F.col("defaults") / F.col("total_customers"))
+              .otherwise(percent_2dp("defaults", "total_customers")))
+    return sums.select("report", "segment", "total_customers", result.alias("result"))
+
+
 def export_predictions_csv(predictions: DataFrame, out_base: str) -> str:
     """Publish a predictions table as a headered CSV folder."""
     return snapshots.publish(predictions.select(*schemas.PREDICTIONS.names), out_base, fmt="csv", **CSV_OPTIONS)

@@ -11,21 +11,24 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskfold.functions.joins import stored_lookup
 from riskfold.operators import evaluation as ev
 from riskfold.operators import models, preparation
 from riskfold.operators.features import (
     MART_CATEGORICALS,
+    MART_INPUTS,
     MODEL_FEATURES,
-    add_applicant_features,
-    add_risk_bands,
     fill_mart_inputs,
+    mart_from_clean,
     model_frame,
 )
 from riskfold.plans.inputs import RISK_MART_SQL, risk_mart, table_fingerprint
 from riskfold.plans.scoring import current_rows
+from riskfold.plans.pipelines import export_predictions_csv, read_csv_export
 from riskfold.session import work_path, work_root
 from riskfold.sources import schemas, snapshots, tables
 
@@ -37,8 +40,8 @@ def encoded_mart(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     """The model frame (null ratios read as 0) with strings encoded, and the code table."""
     mart = model_frame(risk_mart(spark, folder))
     work_root(spark)
-    # The code table is reused to encode current applications later; materialise it once.
-    codes = preparation.label_codes(mart, MART_CATEGORICALS).checkpoint(eager=True)
+    # The code table is reused to encode current applications later.
+    codes = stored_lookup(preparation.label_codes(mart, MART_CATEGORICALS))
     return preparation.encode(mart, codes, MART_CATEGORICALS), codes
 
 
@@ -167,6 +170,38 @@ def train_default_model(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.PREDICTIONS).parquet(snapshots.publish(predictions, base))
 
 
+def predictions_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The final forest's test predictions as headered CSV files, read back with their declared types."""
+    model, _, _, test = trained_forest(spark, folder)
+    path = export_predictions_csv(_prediction_rows(model, test), work_path(spark, "predictions_csv"))
+    return read_csv_export(spark, path, schemas.PREDICTIONS)
+
+
+def save_forest(spark: SparkSession, folder: str, path: str) -> None:
+    """Train the final forest and save it with its label codes in a new folder."""
+    model, codes, _, _ = trained_forest(spark, folder)
+    model.save(f"{path}/forest")
+    codes.write.parquet(f"{path}/codes")
+
+
+def load_forest(spark: SparkSession, path: str) -> tuple[RandomForestClassificationModel, DataFrame]:
+    """A saved forest and its label codes."""
+    return RandomForestClassificationModel.load(f"{path}/forest"), spark.read.parquet(f"{path}/codes")
+
+
+def score_applications(applications: DataFrame, model, codes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each raw application's default probability and decision, with its id and the columns ``keep``.
+
+    A text value that the codes lack gets a code of its own, below all others.
+    """
+    mart = model_frame(mart_from_clean(fill_mart_inputs(applications, keep), keep))
+    encoded = preparation.encode(mart, codes, MART_CATEGORICALS).fillna(-1, subset=list(MART_CATEGORICALS))
+    return models.positive_probability(model, encoded, MODEL_FEATURES).select(
+        "SK_ID_CURR", *keep, "Default_Probability",
+        (F.col("Default_Probability") >= THRESHOLD).cast("int").alias("Predicted_TARGET"),
+    )
+
+
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The ten largest impurity importances of the final forest."""
     model = trained_forest(spark, folder)[0]
@@ -202,26 +237,16 @@ def trained_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.join(auc, group).orderBy("model")
 
 
-def score_current_applications(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every applicant's current application with the final forest; publish the scores."""
-    model, codes, _, _ = trained_forest(spark, folder)
-    apps = tables.loan_applications(spark, folder).select(*fill_mart_inputs_columns(), "RECEIVED_AT")
-    current = fill_mart_inputs(current_rows(apps).drop("RECEIVED_AT"))
-    mart = model_frame(add_risk_bands(add_applicant_features(current)))
-    encoded = preparation.encode(mart, codes, MART_CATEGORICALS).fillna(-1, subset=list(MART_CATEGORICALS))
-    scored = models.positive_probability(model, encoded, MODEL_FEATURES)
-    out = scored.select(
-        "SK_ID_CURR", "Default_Probability",
-        (F.col("Default_Probability") >= THRESHOLD).cast("int").alias("Predicted_TARGET"),
-    )
-    base = work_path(spark, "current_scores")
-    return spark.read.schema(out.schema).parquet(snapshots.publish(out, base))
-
+def score_current_applications(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
+    """Score every applicant's current application and publish the scores.
 
-def fill_mart_inputs_columns():
-    from riskfold.operators.features import MART_INPUTS
-
-    return MART_INPUTS
+    ``saved`` names the folder of a saved forest; without it the final forest
+    is trained first.
+    """
+    model, codes = load_forest(spark, saved) if saved else trained_forest(spark, folder)[:2]
+    current = current_rows(tables.loan_applications(spark, folder).select(*MART_INPUTS, "RECEIVED_AT"))
+    out = score_applications(current, model, codes)
+    return spark.read.schema(out.schema).parquet(snapshots.publish(out, work_path(spark, "current_scores")))
 
 
 # Reference SQL (DuckDB) for the deterministic preparation steps; the tests compare the jobs with it.
