@@ -28,7 +28,15 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# Only the first four characters are consumed, as another account may begin in what follows them.
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=((?:\x20?[A-Z0-9]){11,30})(?![A-Za-z0-9]))")
+#: Characters in an international bank account number, by country.
+_IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
 _SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])")
 _CONTEXT = {
@@ -72,6 +80,22 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", done)
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of bank account numbers, without the capitals and digits that may follow after a space.
+
+    The country tells the length; for one that is not listed, the longest end with right check digits counts.
+    """
+    done = 0
+    for match in _IBAN.finditer(text):
+        start, stop = match.start(), match.end(1)
+        while start >= done and stop > match.end():
+            account = text[start:stop].replace(" ", "")
+            if len(account) == _IBAN_LENGTHS.get(account[:2], max(15, len(account))) and mod_97(account):
+                yield start, stop
+                done = stop
+            stop = text.rfind(" ", match.end(), stop)
+
+
 def base_spans(text: str) -> list[Span]:
     """The spans whose form alone decides: leftmost matches of each kind that do not overlap and pass its check."""
     found: list[Span] = [(start, stop, "email", 1.0) for start, stop in _emails(text)]
@@ -93,11 +117,9 @@ def base_spans(text: str) -> list[Span]:
 def context_spans(text: str) -> list[Span]:
     """Further spans, scored by a checksum where there is one and by the words around them."""
     found = []
-    for kind, pattern in (("iban", _IBAN), ("ssn", _SSN), ("local_phone", _LOCAL_PHONE)):
-        for match in pattern.finditer(text):
-            start, stop = match.span()
-            if kind == "iban" and not mod_97(match[0].replace(" ", "")):
-                continue
+    for kind, places in (("iban", _accounts(text)), ("ssn", (match.span() for match in _SSN.finditer(text))),
+                         ("local_phone", (match.span() for match in _LOCAL_PHONE.finditer(text)))):
+        for start, stop in places:
             near = text[max(0, start - NEARBY):start] + " " + text[stop:stop + NEARBY]
             score = _PRIOR[kind] + (_CONTEXT_GAIN if _CONTEXT[kind].search(near) else 0)
             if score >= ACCEPTED:

@@ -60,6 +60,12 @@ def spans(text):
     ("+1 (202) 555-0143 and +1 202", "phone:0:17"),
     ("IBAN GB82 WEST 1234 5698 7654 32 ok", "iban:5:32"),
     ("GB82 WEST 1234 5698 7654 33", ""),
+    ("IBAN DE89370400440532013000 BIC COBADEFFXXX", "iban:5:27"),
+    ("DE89 3704 0044 0532 0130 00 EUR 50", "iban:0:27"),
+    ("DE89370400440532013000 2024", "iban:0:22"),
+    ("DE89370400440532013000 GB82WEST12345698765432", "iban:0:22,iban:23:45"),
+    ("REF AB12 3456 DE89370400440532013000 EUR", "iban:14:36"),
+    ("ZZ22370400440532013000 EUR 50", "iban:0:22"),
     ("ssn 078-05-1120", "ssn:4:15"),
     ("part 078-05-1120", ""),
     ("call 202 555 0143", "local_phone:5:17"),
