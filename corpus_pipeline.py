@@ -30,17 +30,21 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id.  Documents without an id stay."""
+    """One document of each group of near-duplicates: the one with the smallest id, or any where none has an id."""
     texts.checkpoints(spark)
-    others = simhash.near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    choice = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", exact_dedup.digest("text").alias("digest"))
+    whole = docs.select(F.struct("*").alias("row"), choice.alias("choice"), "text")
+    chosen = simhash.near_duplicates(whole, "choice").select(F.col("component_id").alias("choice")).distinct()
+    kept = whole.select("choice", "row").join(chosen, "choice", "left_semi")
+    return kept.groupBy("choice").agg(F.first("row").alias("row")).select("row.*")  # rows may repeat both id and text
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any passage of a benchmark item.  Documents without an id stay."""
+    """Documents without any passage of a benchmark item.  The text alone decides, so ids may be null or shared."""
     texts.checkpoints(spark)
-    found = decontamination.contamination(docs, texts.benchmark(spark, sf_dir)).filter("n_hit > 0").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    whole = docs.select(F.struct("*").alias("row"), exact_dedup.digest("text").alias("digest"), "text")
+    found = decontamination.contamination(whole, texts.benchmark(spark, sf_dir), "digest").filter("n_hit > 0")
+    return whole.select("row", "digest").join(found.select("digest"), "digest", "left_anti").select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -110,8 +110,8 @@ def contamination(documents: DataFrame, items: DataFrame, key: str = "doc_id", t
 
     A word is hit when it lies in an occurrence of a window, which is ``width``
     consecutive words of an item, or all of a shorter one.  ``items`` lists the
-    items that have such a window, sorted as text.  Documents that share a key
-    are reported as one.
+    items that have such a window, sorted as text.  Every row is a document of its
+    own, whether or not it has a key or shares it.
     """
     windows = item_windows(items, item, item_text, width).checkpoint()
     rarest = rarest_shingles(windows, documents, text).checkpoint()
@@ -119,22 +119,23 @@ def contamination(documents: DataFrame, items: DataFrame, key: str = "doc_id", t
     wanted, reach = HashFilter.of(rarest.select("shingle").distinct(), "shingle"), width - 1
     search = texts.per_text(lambda: _surroundings(wanted, sizes, reach),
                             "n_words long, shingles array<long>, places array<long>, around array<string>", raw=True)
-    scanned = documents.select(F.col(key).alias("key"), search(text).alias("found")).select("key", "found.*").checkpoint()
-    places = (scanned.select("key", F.explode(F.arrays_zip("shingles", "places", "around")).alias("at"))
-              .select("key", F.col("at.shingles").alias("shingle"), F.col("at.places").alias("place"),
+    scanned = documents.select(F.col(key).alias("key"), search(text).alias("found")).select(
+        "key", F.monotonically_increasing_id().alias("row"), "found.*").checkpoint()  # which also fixes the numbers
+    places = (scanned.select("row", F.explode(F.arrays_zip("shingles", "places", "around")).alias("at"))
+              .select("row", F.col("at.shingles").alias("shingle"), F.col("at.places").alias("place"),
                       F.split("at.around", " ").alias("around")))
     before = F.least("place", F.lit(reach)) - F.col("offset")  # words of the surroundings before the window
     hits = (places.join(rarest, "shingle")
             .filter((before >= 0) & (before + F.col("length") <= F.size("around")))
             .filter(F.array_join(F.slice("around", before.cast("int") + 1, F.col("length")), " ") == F.col("window"))
-            .select("key", F.lit(0).cast("long").alias("n_words"), F.col("item").cast("string").alias("item"),
+            .select("row", F.lit(0).cast("long").alias("n_words"), F.col("item").cast("string").alias("item"),
                     F.struct((F.col("place") - F.col("offset")).alias("start"),
                              (F.col("place") - F.col("offset") + F.col("length")).alias("stop")).alias("span")))
-    every = scanned.select("key", "n_words", F.lit(None).cast("string").alias("item"),
+    every = scanned.select("row", "key", "n_words", F.lit(None).cast("string").alias("item"),
                            F.lit(None).cast("struct<start: bigint, stop: bigint>").alias("span"))
-    return hits.unionByName(every).groupBy("key").agg(
-        F.max("n_words").alias("n_words"), _covered(F.collect_set("span")).alias("n_hit"),
-        F.array_sort(F.collect_set("item")).alias("items")).withColumnRenamed("key", key)
+    return every.unionByName(hits, allowMissingColumns=True).groupBy("row").agg(
+        F.first("key", ignorenulls=True).alias(key), F.max("n_words").alias("n_words"),
+        _covered(F.collect_set("span")).alias("n_hit"), F.array_sort(F.collect_set("item")).alias("items")).drop("row")
 
 
 def check_documents(spark: SparkSession, folder: str) -> DataFrame:

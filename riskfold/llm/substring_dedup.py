@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.llm import texts
+from riskfold.llm.exact_dedup import digest
 from riskfold.llm.word_hashes import HashFilter, SequenceHasher
 
 WINDOW_WORDS = 35
@@ -129,13 +130,17 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     Every occurrence is removed, the first one too, and repeats within a document
     count.  ``kept`` has the remaining words joined by single spaces, in UTF-8.
-    A null text has no words.  Keys must be unique.
+    A null text has no words.  Equal texts repeat in the same places, so places are
+    looked up by text, and keys may be null or shared.
     """
-    spans = repeated_windows(documents, key, text, width).groupBy("key").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("windows").alias("counts"))
+    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"),
+                            F.unhex(F.substring(digest(text), 1, 32)).alias("digest"))
+    places = F.collect_set(F.struct("start", "windows"))
+    spans = repeated_windows(rows, "digest", "text", width).groupBy(F.col("key").alias("digest")).agg(places.alias("places"))
     cut = texts.per_text(lambda: _without(width), "n_words long, n_removed long, kept binary", raw=True)
-    return (documents.select(F.col(key).alias("key"), F.col(text).alias("text")).join(spans, "key", "left")
-            .select(F.col("key").alias(key), cut("text", "starts", "counts").alias("found")).select(key, "found.*"))
+    return (texts.join_groups(rows, spans, "digest", "left")
+            .select(F.col("key").alias(key), cut("text", F.col("places.start"), F.col("places.windows")).alias("found"))
+            .select(key, "found.*"))
 
 
 def clean_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from riskfold.llm import decontamination, exact_dedup, sharding, simhash, substring_dedup, texts
 from riskfold.llm.components import connected_components
 
@@ -121,6 +122,40 @@ def test_benchmark_passages(spark, make_documents):
     assert hits > 3
 
 
+def with_ids(documents, ids):
+    """The documents with other ids, in their order."""
+    named = documents.sparkSession.createDataFrame(list(enumerate(ids, 1)), "place long, id long")
+    return (documents.join(named, documents["doc_id"] == named["place"])
+            .withColumn("doc_id", named["id"]).select(documents.columns))
+
+
+def test_passages_in_rows_with_null_or_shared_ids(spark, make_documents):
+    passage = " ".join(f"p{i}" for i in range(12))
+    made, ids = [passage + " end", "clean one", passage, "clean", "a b c", passage + " x y"], [None, None, 7, 7, None, 8]
+    documents, item = with_ids(make_documents(made), ids), spark.createDataFrame([(1, passage)], "item_id long, text string")
+    found = decontamination.contamination(documents, item).select("doc_id", "n_words", "n_hit").collect()
+    assert Counter(map(tuple, found)) == Counter([(None, 13, 12), (None, 2, 0), (7, 12, 12), (7, 1, 0), (None, 3, 0), (8, 14, 12)])
+    cut = substring_dedup.remove_repeats(documents, width=8).select("doc_id", "n_words", "n_removed", "kept").collect()
+    assert Counter((*row[:3], bytes(row["kept"])) for row in cut) == Counter([
+        (None, 13, 12, b"end"), (None, 2, 0, b"clean one"), (7, 12, 12, b""), (7, 1, 0, b"clean"), (None, 3, 0, b"a b c"),
+        (8, 14, 12, b"x y")])
+
+
+def test_stages_judge_rows_with_null_or_shared_ids(spark, make_documents, tmp_path):
+    passage, near = " ".join(f"p{i}" for i in range(12)), "one two three four"
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    documents = with_ids(make_documents([passage, "clean", passage + " x", "clean too", None]), [None, None, 7, 7, None])
+    kept = corpus_pipeline.drop_contaminated(spark, documents, str(tmp_path))
+    assert kept.columns == documents.columns
+    assert Counter((row["doc_id"], row["text"]) for row in kept.collect()) == Counter([(None, "clean"), (7, "clean too"), (None, None)])
+    made = [near, near.upper(), near + " ", "other words stand here", near, "lone text of null", "lone  text of null"]
+    documents = with_ids(make_documents(made), [None, 7, 7, 7, 7, None, None])  # equal but for case and spaces
+    kept = corpus_pipeline.drop_near_copies(spark, documents.unionByName(documents), str(tmp_path))
+    assert kept.columns == documents.columns
+    assert Counter((row["doc_id"], " ".join(row["text"].lower().split())) for row in kept.collect()) == Counter(
+        [(7, near), (7, "other words stand here"), (None, "lone text of null")])
+
+
 def test_shards_split_only_where_they_are_too_large(make_documents):
     made, limit = prose(4, 300, 80) + ODD + ["z" * 5000], 2000
     rows = sharding.assign_shards(make_documents(made), limit).select("row.*", "shard", "shard_rows", "shard_bytes").collect()
