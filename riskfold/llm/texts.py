@@ -7,6 +7,7 @@ cost nothing and may have any name.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -72,6 +73,16 @@ def per_text(make: Callable[[], Callable], fields: str, raw: bool = False) -> Ca
     return apply
 
 
+def parts(text: str | bytes, separator: re.Pattern, size: int = 1 << 20) -> Iterator[str | bytes]:
+    """A text in parts of about ``size``, each but the last ending with a separator; bounds what a long text takes."""
+    start = 0
+    while start < len(text):
+        border = separator.search(text, start + size)
+        stop = border.end() if border else len(text)
+        yield text[start:stop]
+        start = stop
+
+
 def fold(key: str, parts: int) -> Column:
     """The fold of a row: CRC-32 of its key as text, modulo ``parts``."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % parts
