@@ -1,9 +1,10 @@
 """Phrases whose words stand together more often than chance would have it, for each language of a corpus.
 
-Every task counts what follows each phrase start in its texts: one stripe for a
-prefix, with a counter for every next word.  Stripes of equal prefixes are merged
-counter by counter.  A merged stripe gives the frequency of each longer phrase,
-and its total that of the prefix itself.
+Every task counts what follows each prefix in its texts: a prefix keys a stripe,
+a counter for every next word.  Stripes of equal prefixes are merged counter by
+counter.  A merged counter is the frequency of the phrase that prefix and next
+word make, and that phrase keys the stripes of the next pass.  A frequent phrase
+has only frequent parts, so later passes skip nearly everything.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskfold.llm import texts
+from riskfold.llm.word_hashes import HashFilter
 
 MOST_WORDS = 3
 LEAST_COUNT = 10
@@ -28,11 +31,15 @@ SCORE_UNIT = 1_000_000
 REPORTED = 2000
 UNKNOWN = "und"
 #: Words that a task counts before it hands on its stripes.
-BLOCK = 1 << 21
+BLOCK = 1 << 20
+#: Prefixes with over a thousandth of all words, at most a thousand of them, have their stripes cut by next word.
+COMMON_SHARE = 1000
+SLICES = 64
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(BREAKS + b"\t", b"\n" * len(BREAKS) + b" ")
 _BORDER = re.compile(rb"[\x20\t" + BREAKS + b"]")
 END, SKIP = 0, 1
+STRIPE = "lang string, prefix binary, slice int, nexts array<binary>, counts array<long>"
 
 
 class _Numbers(dict):
@@ -46,58 +53,71 @@ class _Numbers(dict):
         return number
 
 
-def _grams(words: np.ndarray, starts: int, most: int) -> np.ndarray:
-    """Row i: the ``most`` words from place i on, for the first ``starts`` places that hold a word; END after a break."""
-    padded = np.concatenate([words, np.full(most, END, np.int64)])
-    grams = np.stack([padded[i:i + starts] for i in range(most)], axis=1)
-    grams = grams[grams[:, 0] != END]
-    for i in range(1, most):
-        grams[grams[:, i - 1] == END, i] = END
-    return grams
+def _hash(lang: bytes, phrase: bytes) -> int:
+    return xxhash.xxh64_intdigest(lang + b"\n" + phrase, 42)
 
 
-def _stripes(lang: str, grams: np.ndarray, words: pa.Array) -> Iterator[pa.RecordBatch]:
-    """The stripes of one language: for each prefix its next words with their counts, END being the empty word.
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, each key's place among them, and their counts."""
+    return np.unique(keys, return_inverse=True, return_counts=True)
 
-    Only the longest prefixes need their next words apart; shorter ones have
-    their total under END.  The empty prefix has the number of words.
+
+def _stripes(lang: str, words: np.ndarray, starts: np.ndarray, names: pa.Array, size: int, frequent: HashFilter | None,
+             common: set[tuple[str, bytes]]) -> Iterator[pa.RecordBatch]:
+    """The stripes for prefixes of ``size`` words in one block of one language.
+
+    ``words`` are numbers for ``names``, with breaks; ``starts`` are the places
+    where a phrase may begin.
     """
-    def batch(prefixes: pa.Array, borders: np.ndarray, nexts: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-        ends = pa.array(borders, pa.int32())
-        return pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(prefixes), pa.string()), prefixes, pa.ListArray.from_arrays(ends, nexts),
-             pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64()))], names=["lang", "prefix", "nexts", "counts"])
-
-    yield batch(pa.array([b""]), np.array([0, 1]), pa.array([b""]), np.array([len(grams)]))
-    most = grams.shape[1]
-    for size in range(1, most):
-        width = size + (size == most - 1)
-        kept = grams[grams[:, size - 1] != END, :width]
-        order = np.lexsort(kept.T[::-1])
-        kept = kept[order]
-        new = np.ones(len(kept), bool)
-        new[1:] = (kept[1:] != kept[:-1]).any(axis=1)
-        places = np.flatnonzero(new)
-        counts, kept = np.diff(np.append(places, len(order))), kept[places]
-        new = np.ones(len(kept), bool)
-        new[1:] = (kept[1:, :size] != kept[:-1, :size]).any(axis=1)
-        firsts = np.append(np.flatnonzero(new), len(kept))
-        nexts = kept[:, size] if width > size else np.full(len(kept), END)
-        for start in range(0, len(firsts) - 1, 20 * texts.ROWS_AT_A_TIME):
-            some = firsts[start:start + 20 * texts.ROWS_AT_A_TIME + 1]
-            prefix = [words.take(pa.array(kept[some[:-1], i])) for i in range(size)]
-            yield batch(pc.binary_join_element_wise(*prefix, b" "), some - some[0],
-                        words.take(pa.array(nexts[some[0]:some[-1]])), counts[some[0]:some[-1]])
-
-
-def _count(most: int, block: int) -> Callable:
+    padded = np.append(words, np.full(size + 1, END))
+    prefix, spelled = np.zeros(len(padded), np.int64), pa.array([b""])
+    inside = np.ones(len(padded), bool)  # whether a phrase of the present length begins here
+    for step in range(size):
+        word = np.append(padded[step:], np.full(step, END))
+        inside &= word != END
+        keys, places, _ = _distinct(np.where(inside, prefix << 32 | word, -1))
+        prefix = places
+        spelled = pc.binary_join_element_wise(*([spelled.take(pa.array(np.maximum(keys, 0) >> 32))] if step else []),
+                                              names.take(pa.array(np.maximum(keys, 0) & 0xFFFFFFFF)), b" ")
+    passes = np.ones(len(spelled), bool)
+    if frequent is not None:
+        passes = frequent.passes(np.fromiter((_hash(lang.encode(), phrase) for phrase in spelled.to_pylist()), np.uint64, len(spelled)))
+    good = inside & passes[prefix]
+    chosen = starts[good[starts] & (padded[starts + size] != END)]
+    if size:
+        chosen = chosen[good[chosen + 1]]
+    keys, _, counts = _distinct(prefix[chosen] << 32 | padded[chosen + size])
+    prefixes, nexts = keys >> 32, keys & 0xFFFFFFFF
+    long = np.isin(prefixes, [i for i, phrase in enumerate(spelled.to_pylist()) if (lang, phrase) in common]) if common else (
+        np.full(len(keys), size == 0))
+    slices = np.where(long, np.array([xxhash.xxh32_intdigest(word) % SLICES if cut else 0 for word, cut in zip(
+        names.take(pa.array(nexts)).to_pylist(), long.tolist())], np.int64), 0)
+    order = np.lexsort((slices, prefixes))
+    prefixes, nexts, counts, slices = prefixes[order], nexts[order], counts[order], slices[order]
+    firsts = np.flatnonzero(np.append(True, (np.diff(prefixes) != 0) | (np.diff(slices) != 0))) if len(order) else order
+    ends = np.append(firsts, len(order))
+    for at in range(0, len(firsts), 10 * texts.ROWS_AT_A_TIME):
+        some = ends[at:at + 10 * texts.ROWS_AT_A_TIME + 1]
+        borders = pa.array(some - some[0], pa.int32())
+        yield pa.RecordBatch.from_arrays([
+            pa.array([lang] * (len(some) - 1), pa.string()), spelled.take(pa.array(prefixes[some[:-1]])),
+            pa.array(slices[some[:-1]], pa.int32()),
+            pa.ListArray.from_arrays(borders, names.take(pa.array(nexts[some[0]:some[-1]]))),
+            pa.ListArray.from_arrays(borders, pa.array(counts[some[0]:some[-1]], pa.int64()))],
+            names=["lang", "prefix", "slice", "nexts", "counts"])
+
+
+def _count(size: int, frequent: HashFilter | None, common: set[tuple[str, bytes]], block: int) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, held, size = _Numbers(), defaultdict(list), 0
+        numbers, held, total = _Numbers(), defaultdict(list), 0
 
         def hand_on() -> Iterator[pa.RecordBatch]:
-            words = pa.array([b"" if number in (END, SKIP) else word for word, number in numbers.items()], pa.binary())
-            for lang, grams in held.items():
-                yield from _stripes(lang, np.concatenate(grams), words)
+            names = pa.array(list(numbers), pa.binary())
+            for lang, parts in held.items():
+                words = np.concatenate([words for words, _ in parts])
+                shifts = np.cumsum([0, *[len(words) for words, _ in parts]])
+                starts = np.concatenate([shift + np.arange(starts) for shift, (_, starts) in zip(shifts, parts)])
+                yield from _stripes(lang, words, starts, names, size, frequent, common)
             held.clear()
             numbers.clear()
             numbers.update(_Numbers())
@@ -108,43 +128,52 @@ def _count(most: int, block: int) -> Callable:
                 for lang, text in zip(*(column.to_pylist() for column in batch.slice(start, texts.ROWS_AT_A_TIME).columns)):
                     joined[lang].append(text)
                 for lang, some in joined.items():
-                    text, before = b"\n".join(some), []
-                    for part in texts.parts(text, _BORDER, min(block, 1 << 20)):
-                        part_words = before + part.lower().translate(_PLAIN).replace(b"\n", b" \n ").split(b" ")
-                        found = np.fromiter(map(numbers.__getitem__, part_words), np.int64, len(part_words))
+                    before: list[bytes] = []
+                    for part in texts.parts(b"\n".join(some) + b"\n", _BORDER, min(block, 1 << 20)):
+                        words = before + part.lower().translate(_PLAIN).replace(b"\n", b" \n ").split(b" ")
+                        found = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
                         places = np.flatnonzero(found != SKIP)
-                        before = [part_words[i] for i in places[max(0, len(places) - most + 1):]]
-                        held[lang].append(_grams(found[places], len(places) - len(before), most))
-                        size += len(places)
-                        if size >= block:
+                        before = [words[i] for i in places[max(0, len(places) - size):]] if size else []
+                        held[lang].append((np.append(found[places], END), len(places) - len(before)))
+                        total += len(places)
+                        if total >= block:
                             yield from hand_on()
-                            size = 0
-                    held[lang].append(_grams(np.array([numbers[word] for word in before], np.int64), len(before), most))
+                            total = 0
         yield from hand_on()
 
     return count
 
 
 def phrase_counts(documents: DataFrame, lang: str = "lang", text: str = "text", most: int = MOST_WORDS,
-                  least: int = LEAST_COUNT, block: int = BLOCK) -> DataFrame:
-    """How often each phrase of up to ``most`` words occurs, if at least ``least`` times: lang, phrase, f.
+                  least: int = LEAST_COUNT, block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
+    """How often each phrase of up to ``most`` words occurs, if at least ``least`` times, and each language's words.
 
-    Letters A to Z count as lower case.  Phrases do not cross punctuation or the
-    end of a line.  The empty phrase stands for the number of words.  A null
+    Returns two tables: lang, phrase, f; and lang, n.  Letters A to Z count as
+    lower case.  Phrases do not cross punctuation or the end of a line.  A null
     language counts as ``und``, a null text as empty.
     """
     rows = documents.select(F.coalesce(F.col(lang), F.lit(UNKNOWN)).alias("lang"),
                             F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    stripes = rows.mapInArrow(_count(most, block), "lang string, prefix binary, nexts array<binary>, counts array<long>")
-    counters = stripes.repartition("lang", "prefix").select("lang", "prefix", F.explode(F.arrays_zip("nexts", "counts")).alias("one"))
-    merged = counters.groupBy("lang", "prefix", F.col("one.nexts").alias("next")).agg(F.sum("one.counts").alias("f"))
-    longer = F.when((F.col("f") >= least) & (F.octet_length("next") > 0),
-                    F.struct(F.concat("prefix", F.lit(b" "), "next").alias("phrase"), "f"))
-    whole = (merged.groupBy("lang", "prefix").agg(F.sum("f").alias("total"), F.collect_list(longer).alias("longer"))
-             .filter((F.col("total") >= least) | (F.octet_length("prefix") == 0)))
-    own = F.array(F.struct(F.col("prefix").alias("phrase"), F.col("total").alias("f")))
-    return (whole.select("lang", F.explode(F.concat(own, "longer")).alias("one"))
-            .select("lang", F.col("one.phrase").cast("string").alias("phrase"), "one.f"))
+    frequent, common, levels, sizes, total = None, set(), [], None, 0
+    for size in range(most):
+        stripes = rows.mapInArrow(_count(size, frequent, common, block), STRIPE).repartition("lang", "prefix", "slice")
+        counters = stripes.select("lang", "prefix", "slice", F.explode(F.arrays_zip("nexts", "counts")).alias("one"))
+        merged = counters.groupBy("lang", "prefix", "slice", F.col("one.nexts").alias("next")).agg(F.sum("one.counts").alias("f"))
+        phrase = F.concat("prefix", F.lit(b" "), "next") if size else F.col("next")
+        if not size:
+            merged = merged.checkpoint()
+            sizes = merged.groupBy("lang").agg(F.sum("f").alias("n")).checkpoint()
+            total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        found = merged.filter(F.col("f") >= least).select("lang", phrase.alias("phrase"), "f")
+        levels.append(found.checkpoint() if size else found)
+        if size + 1 < most:
+            found = levels[-1]
+            frequent = HashFilter.of(found.select(F.xxhash64(F.concat(F.col("lang").cast("binary"), F.lit(b"\n"), "phrase")).alias("hash")), "hash")
+            common = {(row["lang"], bytes(row["phrase"])) for row in found.filter(F.col("f") * COMMON_SHARE > total).collect()}
+    counts = levels[0]
+    for level in levels[1:]:
+        counts = counts.unionByName(level)
+    return counts.withColumn("phrase", F.col("phrase").cast("string")), sizes
 
 
 def score(a: str, l: str, r: str) -> Column:
@@ -162,8 +191,7 @@ def collocations(documents: DataFrame, lang: str = "lang", text: str = "text", m
     language.  Phrases that mostly occur inside a longer one are left out.  Ties
     go by ``a``, then by phrase.  Languages without a phrase have no rows.
     """
-    counts = phrase_counts(documents, lang, text, most, least, block).checkpoint()
-    sizes = counts.filter("phrase = ''").select("lang", F.col("f").alias("n"))
+    counts, sizes = phrase_counts(documents, lang, text, most, least, block)
     words = F.split("phrase", " ")
     found = counts.filter(F.contains("phrase", F.lit(" "))).select("lang", "phrase", F.col("f").alias("a"), words.alias("words"))
 
