@@ -53,45 +53,51 @@ class _Numbers(dict):
         return number
 
 
-def _hash(lang: bytes, phrase: bytes) -> int:
-    return xxhash.xxh64_intdigest(lang + b"\n" + phrase, 42)
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter((xxhash.xxh64_intdigest(word, 42) for word in words), np.uint64, len(words))
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in order, each key's place among them, and their counts."""
-    return np.unique(keys, return_inverse=True, return_counts=True)
+def _longer_hashes(prefixes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The hashes of phrases from those of their prefixes and of their last words.  A language comes before all words."""
+    return (prefixes << np.uint64(21) | prefixes >> np.uint64(43)) ^ words
 
 
-def _stripes(lang: str, words: np.ndarray, starts: np.ndarray, names: pa.Array, size: int, frequent: HashFilter | None,
-             common: set[tuple[str, bytes]]) -> Iterator[pa.RecordBatch]:
+def _hash_column(lang: str, phrase: str, size: int) -> Column:
+    """The same hash for a column of phrases of ``size`` words."""
+    hashed = F.xxhash64(F.col(lang).cast("binary"))
+    for place in range(1, size + 1):
+        word = F.substring_index(F.substring_index(F.col(phrase).cast("string"), " ", place), " ", -1)
+        hashed = (F.shiftleft(hashed, 21).bitwiseOR(F.shiftrightunsigned(hashed, 43))
+                  .bitwiseXOR(F.xxhash64(word.cast("binary"))))
+    return hashed
+
+
+def _stripes(lang: str, words: np.ndarray, starts: np.ndarray, names: pa.Array, word_hashes: np.ndarray, size: int,
+             frequent: HashFilter | None, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The stripes for prefixes of ``size`` words in one block of one language.
 
-    ``words`` are numbers for ``names``, with breaks; ``starts`` are the places
-    where a phrase may begin.
+    ``words`` are numbers for ``names`` and their hashes, with breaks; ``starts`` are the places
+    where a phrase may begin.  Only phrases whose parts are frequent count, and
+    stripes of common prefixes (by their hashes) are cut into slices by next word.
     """
     padded = np.append(words, np.full(size + 1, END))
-    prefix, spelled = np.zeros(len(padded), np.int64), pa.array([b""])
-    inside = np.ones(len(padded), bool)  # whether a phrase of the present length begins here
-    for step in range(size):
+    inside = padded != END  # whether a phrase of the present length begins here
+    prefix, spelled = (padded, names) if size else (np.zeros(len(padded), np.int64), pa.array([b""]))
+    hashes = _longer_hashes(_hashes([lang.encode()]), word_hashes)
+    for step in range(1, size):
         word = np.append(padded[step:], np.full(step, END))
         inside &= word != END
-        keys, places, _ = _distinct(np.where(inside, prefix << 32 | word, -1))
-        prefix = places
-        spelled = pc.binary_join_element_wise(*([spelled.take(pa.array(np.maximum(keys, 0) >> 32))] if step else []),
-                                              names.take(pa.array(np.maximum(keys, 0) & 0xFFFFFFFF)), b" ")
-    passes = np.ones(len(spelled), bool)
+        keys, prefix = np.unique(np.where(inside, prefix << 32 | word, 0), return_inverse=True)
+        spelled = pc.binary_join_element_wise(spelled.take(pa.array(keys >> 32)), names.take(pa.array(keys & 0xFFFFFFFF)), b" ")
+        hashes = _longer_hashes(hashes[keys >> 32], word_hashes[keys & 0xFFFFFFFF])
+    chosen, long = starts[inside[starts]], np.array([True])
     if frequent is not None:
-        passes = frequent.passes(np.fromiter((_hash(lang.encode(), phrase) for phrase in spelled.to_pylist()), np.uint64, len(spelled)))
-    good = inside & passes[prefix]
-    chosen = starts[good[starts] & (padded[starts + size] != END)]
-    if size:
-        chosen = chosen[good[chosen + 1]]
-    keys, _, counts = _distinct(prefix[chosen] << 32 | padded[chosen + size])
+        good, long = inside & frequent.passes(hashes)[prefix], np.isin(hashes, common)
+        chosen = chosen[good[chosen] & good[chosen + 1]]
+    keys, counts = np.unique(prefix[chosen] << 32 | padded[chosen + size], return_counts=True)
     prefixes, nexts = keys >> 32, keys & 0xFFFFFFFF
-    long = np.isin(prefixes, [i for i, phrase in enumerate(spelled.to_pylist()) if (lang, phrase) in common]) if common else (
-        np.full(len(keys), size == 0))
-    slices = np.where(long, np.array([xxhash.xxh32_intdigest(word) % SLICES if cut else 0 for word, cut in zip(
-        names.take(pa.array(nexts)).to_pylist(), long.tolist())], np.int64), 0)
+    slices, cut = np.zeros(len(keys), np.int64), long[prefixes]
+    slices[cut] = [xxhash.xxh32_intdigest(word) % SLICES for word in names.take(pa.array(nexts[cut])).to_pylist()]
     order = np.lexsort((slices, prefixes))
     prefixes, nexts, counts, slices = prefixes[order], nexts[order], counts[order], slices[order]
     firsts = np.flatnonzero(np.append(True, (np.diff(prefixes) != 0) | (np.diff(slices) != 0))) if len(order) else order
@@ -107,17 +113,18 @@ def _stripes(lang: str, words: np.ndarray, starts: np.ndarray, names: pa.Array,
             names=["lang", "prefix", "slice", "nexts", "counts"])
 
 
-def _count(size: int, frequent: HashFilter | None, common: set[tuple[str, bytes]], block: int) -> Callable:
+def _count(size: int, frequent: HashFilter | None, common: np.ndarray, block: int) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, held, total = _Numbers(), defaultdict(list), 0
 
         def hand_on() -> Iterator[pa.RecordBatch]:
             names = pa.array(list(numbers), pa.binary())
+            hashes = _hashes(list(numbers)) if size else np.zeros(1, np.uint64)
             for lang, parts in held.items():
                 words = np.concatenate([words for words, _ in parts])
                 shifts = np.cumsum([0, *[len(words) for words, _ in parts]])
                 starts = np.concatenate([shift + np.arange(starts) for shift, (_, starts) in zip(shifts, parts)])
-                yield from _stripes(lang, words, starts, names, size, frequent, common)
+                yield from _stripes(lang, words, starts, names, hashes, size, frequent, common)
             held.clear()
             numbers.clear()
             numbers.update(_Numbers())
@@ -154,7 +161,7 @@ def phrase_counts(documents: DataFrame, lang: str = "lang", text: str = "text",
     """
     rows = documents.select(F.coalesce(F.col(lang), F.lit(UNKNOWN)).alias("lang"),
                             F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    frequent, common, levels, sizes, total = None, set(), [], None, 0
+    frequent, common, levels, sizes, total = None, np.zeros(0, np.uint64), [], None, 0
     for size in range(most):
         stripes = rows.mapInArrow(_count(size, frequent, common, block), STRIPE).repartition("lang", "prefix", "slice")
         counters = stripes.select("lang", "prefix", "slice", F.explode(F.arrays_zip("nexts", "counts")).alias("one"))
@@ -167,9 +174,9 @@ def phrase_counts(documents: DataFrame, lang: str = "lang", text: str = "text",
         found = merged.filter(F.col("f") >= least).select("lang", phrase.alias("phrase"), "f")
         levels.append(found.checkpoint() if size else found)
         if size + 1 < most:
-            found = levels[-1]
-            frequent = HashFilter.of(found.select(F.xxhash64(F.concat(F.col("lang").cast("binary"), F.lit(b"\n"), "phrase")).alias("hash")), "hash")
-            common = {(row["lang"], bytes(row["phrase"])) for row in found.filter(F.col("f") * COMMON_SHARE > total).collect()}
+            hashed = levels[-1].select(_hash_column("lang", "phrase", size + 1).alias("hash"), "f")
+            frequent = HashFilter.of(hashed, "hash")
+            common = np.array([row["hash"] for row in hashed.filter(F.col("f") * COMMON_SHARE > total).collect()], np.int64).view(np.uint64)
     counts = levels[0]
     for level in levels[1:]:
         counts = counts.unionByName(level)
