@@ -8,12 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.plans import (
-    dashboard, decisions, history, monitoring, pipelines, quality, reports, scoring, selections, statistics, streams,
-    training, trials,
+    dashboard, decisions, history, monitoring, pipelines, populations, quality, reports, scorecards, scoring, segments,
+    selections, statistics, streams, timelines, training, trials,
 )
 
-_MODULES = (quality, reports, selections, statistics, scoring, monitoring, decisions, history, training,
-            trials, dashboard, pipelines, streams)
+_MODULES = (quality, reports, selections, statistics, scoring, monitoring, decisions, scorecards, segments, populations,
+            timelines, history, training, trials, dashboard, pipelines, streams)
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
