@@ -160,7 +160,10 @@ def status_distribution(df: DataFrame, label: str = "TARGET") -> DataFrame:
 
 
 def preview_rows(df: DataFrame, n: int = 5, columns=None, order=("SK_ID_CURR", "RECEIVED_AT")) -> DataFrame:
-    """The ``n`` rows first by ``order`` and then by every other column; a top-k, not a full sort."""
-    order_cols = list(order) + [c for c in df.columns if c not in order]
+    """The ``n`` rows first by ``order`` and then by the columns shown; a top-k, not a full sort.
+
+    Only these columns are read.
+    """
     cols = list(columns) if columns else df.columns
-    return df.orderBy(*[F.asc_nulls_last(c) for c in order_cols]).limit(n).select(*cols)
+    wanted = [*order, *(c for c in cols if c not in order)]
+    return df.select(*wanted).orderBy(*[F.asc_nulls_last(c) for c in wanted]).limit(n).select(*cols)

@@ -49,9 +49,15 @@ def cleaning_plan(spark: SparkSession, folder: str) -> CleaningPlan:
     return _plan(spark, folder, None)
 
 
-def clean_applications(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned applications: sparse columns dropped, numeric and string nulls filled."""
-    return apply_cleaning(tables.loan_applications(spark, folder), cleaning_plan(spark, folder))
+def clean_applications(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Cleaned applications: sparse columns dropped, numeric and string nulls filled.
+
+    With ``columns``, only these are read, to profile as well as to clean them.
+    """
+    raw = tables.loan_applications(spark, folder)
+    if not columns:
+        return apply_cleaning(raw, cleaning_plan(spark, folder))
+    return apply_cleaning(raw.select(*columns), _plan(spark, folder, columns))
 
 
 def risk_mart(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,10 @@ from riskfold.session import run_id, work_path
 from riskfold.sources import csv_ingest, schemas, snapshots, tables
 
 
+#: The catalog table that always holds the newest mart.
+MART_TABLE = "risk_mart"
+
+
 @dataclass
 class MartRun:
     """What one run of the mart job did."""
@@ -26,8 +30,8 @@ class MartRun:
     residual_nulls: dict[str, int]
 
 
-def run_mart_job(raw: DataFrame, out_base: str) -> MartRun:
-    """Profile every raw column, drop sparse columns, fill, derive, and publish the mart.
+def run_mart_job(raw: DataFrame, out_base: str, table: str = MART_TABLE) -> MartRun:
+    """Profile every raw column, drop sparse columns, fill, derive, and publish the mart as the catalog table ``table``.
 
     One aggregate over one scan yields the null count of every column and the
     row count.  The residual-null audit follows from the same numbers: filling
@@ -41,7 +45,7 @@ def run_mart_job(raw: DataFrame, out_base: str) -> MartRun:
     filled = set(plan.numeric) | set(plan.categorical)
     residual = {c: n for c, n in plan.null_counts.items() if c in plan.kept and c not in filled and n > 0}
     mart = features.mart_from_clean(quality.apply_cleaning(raw, plan))
-    path = snapshots.publish(mart, out_base)
+    path = snapshots.publish_table(mart, out_base, table)
     return MartRun(path, plan.null_counts, plan.dropped, residual)
 
 
@@ -60,14 +64,18 @@ CSV_OPTIONS = {
 }
 
 
+#: How others read these files under their catalog names.
+CSV_TABLE_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": ""}
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an exported folder back with its declared schema, every value as it was written."""
     return csv_ingest.restore_empty(spark.read.schema(schema).options(**csv_ingest.READ_OPTIONS).csv(path))
 
 
-def export_mart_csv(mart: DataFrame, out_base: str) -> str:
-    """Publish the mart as a headered CSV folder (null as an empty field)."""
-    return snapshots.publish(mart.select(*schemas.MART.names), out_base, fmt="csv", **CSV_OPTIONS)
+def export_mart_csv(mart: DataFrame, out_base: str, table: str = "risk_mart_csv") -> str:
+    """Publish the mart as a headered CSV folder (null as an empty field), also readable as the catalog table ``table``."""
+    return snapshots.publish_table(mart.select(*schemas.MART.names), out_base, table, "csv", CSV_TABLE_OPTIONS, **CSV_OPTIONS)
 
 
 def read_mart_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -122,9 +130,10 @@ def catalog_reports(spark: SparkSession, table: str) -> DataFrame:
     return sums.select("report", "segment", "total_customers", result.alias("result"))
 
 
-def export_predictions_csv(predictions: DataFrame, out_base: str) -> str:
-    """Publish a predictions table as a headered CSV folder."""
-    return snapshots.publish(predictions.select(*schemas.PREDICTIONS.names), out_base, fmt="csv", **CSV_OPTIONS)
+def export_predictions_csv(predictions: DataFrame, out_base: str, table: str = "default_predictions_csv") -> str:
+    """Publish a predictions table as a headered CSV folder, also readable as the catalog table ``table``."""
+    rows = predictions.select(*schemas.PREDICTIONS.names)
+    return snapshots.publish_table(rows, out_base, table, "csv", CSV_TABLE_OPTIONS, **CSV_OPTIONS)
 
 
 def mart_csv_export(spark: SparkSession, folder: str) -> DataFrame:

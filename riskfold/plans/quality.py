@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.functions.columns import quote
 from riskfold.operators import features, quality
 from riskfold.operators.quality import column_kind as _kind
 from riskfold.plans.inputs import RISK_MART_SQL, cleaning_plan, raw_applications
@@ -13,6 +12,9 @@ from riskfold.plans.inputs import clean_applications as cleaned
 from riskfold.sources.schemas import LOAN_APPLICATIONS as _RAW
 from riskfold.sources.tables import table_path
 
+#: What the ages, ratios and bands are computed from.
+FIGURE_INPUTS = ("SK_ID_CURR", "AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "DAYS_BIRTH", "DAYS_EMPLOYED")
+
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
     """Row and column counts of the raw table and of the cleaned table.
@@ -61,7 +63,7 @@ def residual_null_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def applicant_features(spark: SparkSession, folder: str) -> DataFrame:
     """Ages in years and the two affordability ratios, one row per cleaned row."""
-    clean = clean_applications(spark, folder)
+    clean = cleaned(spark, folder, *FIGURE_INPUTS)
     return features.add_applicant_features(clean).select(
         "SK_ID_CURR", "AGE_YEARS", "EMPLOYMENT_YEARS", "CREDIT_INCOME_RATIO", "ANNUITY_INCOME_RATIO"
     )
@@ -69,7 +71,7 @@ def applicant_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def applicant_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Income segment, burden bands, credit amount band and age group per cleaned row."""
-    clean = features.add_applicant_features(clean_applications(spark, folder))
+    clean = features.add_applicant_features(cleaned(spark, folder, *FIGURE_INPUTS))
     banded = features.add_report_bands(features.add_risk_bands(clean))
     return banded.select(
         "SK_ID_CURR", "INCOME_SEGMENT", "CREDIT_RISK_BAND", "ANNUITY_RISK_BAND",
@@ -80,14 +82,14 @@ def applicant_bands(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_application_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of re-delivered copies and restated applicants in the raw table.
 
-    One chain of aggregates, each with map-side combining: distinct rows over
-    every column (with their copy counts), then per applicant, then one total
+    Rows that agree in applicant and arrival time are copies, so only three
+    columns are read.  One chain of aggregates, each with map-side combining:
+    distinct rows (with their copy counts), then per applicant, then one total
     row.  No step gathers an applicant's rows into one task, so a very hot id
     does not stall the job.
     """
-    raw = raw_applications(spark, folder)
-    distinct_rows = raw.groupBy(*[F.col(quote(c)) for c in raw.columns]).agg(
-        F.count(F.lit(1)).alias("__copies")
+    distinct_rows = raw_applications(spark, folder).groupBy("SK_ID_CURR", "RECEIVED_AT").agg(
+        F.count(F.lit(1)).alias("__copies"), F.max("TARGET").alias("TARGET")
     )
     per_id = distinct_rows.groupBy("SK_ID_CURR").agg(
         F.sum("__copies").alias("rows"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.functions import bands
-from riskfold.operators import features, reports
+from riskfold.operators import reports
 from riskfold.plans.inputs import RISK_MART_SQL, clean_applications, raw_applications, rate_sql, risk_mart
 
 
@@ -76,23 +76,19 @@ def target_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return reports.target_distribution(raw_applications(spark, folder))
 
 
-def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_applications(spark, folder)
-
-
 def avg_income_by_target(spark: SparkSession, folder: str) -> DataFrame:
     """Mean income per label in the cleaned table (filled zeros count)."""
-    return reports.average_by_target(_clean(spark, folder))
+    return reports.average_by_target(clean_applications(spark, folder, "TARGET", "AMT_INCOME_TOTAL"))
 
 
 def default_rate_by_education(spark: SparkSession, folder: str) -> DataFrame:
     """Unrounded default fraction per education level of the cleaned table."""
-    return reports.fraction_rate(_clean(spark, folder), "NAME_EDUCATION_TYPE")
+    return reports.fraction_rate(clean_applications(spark, folder, "TARGET", "NAME_EDUCATION_TYPE"), "NAME_EDUCATION_TYPE")
 
 
 def default_rate_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
     """Unrounded default fraction per occupation of the cleaned table, "Unknown" included."""
-    return reports.fraction_rate(_clean(spark, folder), "OCCUPATION_TYPE")
+    return reports.fraction_rate(clean_applications(spark, folder, "TARGET", "OCCUPATION_TYPE"), "OCCUPATION_TYPE")
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,8 +109,9 @@ def preview_rows(spark: SparkSession, folder: str, n: int = 5, columns=None) ->
 
 def high_leverage_sample(spark: SparkSession, folder: str, min_ratio: float = 5.0, n: int = 10) -> DataFrame:
     """Ten applications with credit above five times income, smallest ids first."""
-    clean = features.add_applicant_features(_clean(spark, folder))
-    picked = clean.where(F.col("CREDIT_INCOME_RATIO") > min_ratio)
+    clean = clean_applications(spark, folder, "SK_ID_CURR", "AMT_CREDIT", "AMT_INCOME_TOTAL", "RECEIVED_AT")
+    ratio = bands.ratio("AMT_CREDIT", "AMT_INCOME_TOTAL")
+    picked = clean.withColumn("CREDIT_INCOME_RATIO", ratio).where(F.col("CREDIT_INCOME_RATIO") > min_ratio)
     return (
         picked.orderBy(F.asc("SK_ID_CURR"), F.asc_nulls_last("RECEIVED_AT"))
         .limit(n)

@@ -163,11 +163,11 @@ def _prediction_rows(model, test: DataFrame, threshold: float = THRESHOLD) -> Da
 
 
 def train_default_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode, split, fit the forest, score the test rows and publish the predictions."""
+    """Encode, split, fit the forest, score the test rows and publish the predictions as the table ``default_predictions``."""
     model, _, _, test = trained_forest(spark, folder)
     predictions = _prediction_rows(model, test)
     base = work_path(spark, "predictions")
-    return spark.read.schema(schemas.PREDICTIONS).parquet(snapshots.publish(predictions, base))
+    return spark.read.schema(schemas.PREDICTIONS).parquet(snapshots.publish_table(predictions, base, "default_predictions"))
 
 
 def predictions_csv_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,7 +238,7 @@ def trained_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_current_applications(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
-    """Score every applicant's current application and publish the scores.
+    """Score every applicant's current application and publish the scores as the table ``current_application_scores``.
 
     ``saved`` names the folder of a saved forest; without it the final forest
     is trained first.
@@ -246,7 +246,8 @@ def score_current_applications(spark: SparkSession, folder: str, saved: str | No
     model, codes = load_forest(spark, saved) if saved else trained_forest(spark, folder)[:2]
     current = current_rows(tables.loan_applications(spark, folder).select(*MART_INPUTS, "RECEIVED_AT"))
     out = score_applications(current, model, codes)
-    return spark.read.schema(out.schema).parquet(snapshots.publish(out, work_path(spark, "current_scores")))
+    return spark.read.schema(out.schema).parquet(snapshots.publish_table(
+        out, work_path(spark, "current_scores"), "current_application_scores"))
 
 
 # Reference SQL (DuckDB) for the deterministic preparation steps; the tests compare the jobs with it.
