@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -41,6 +42,25 @@ def test_tree_encoding_equals_the_library(ranks, monkeypatch):
         assert codec.decode(ids) == text.encode()
 
 
+def test_long_texts_and_runs_at_the_real_leaf_size(ranks):
+    codec, library, choose = byte_bpe.Codec(ranks), reference(ranks), random.Random(11)
+    made = ["x" * 5_000, " " * 3_000 + "a", "=" * 2_999, "-=" * 2_000, "é" * 3_001, "ab" * 1_500 + "ba" * 900, "0" * 4_097, "\n" * 2_050]
+    made += ["".join(choose.choices("aehx", [1, 1, 1, 20], k=3_000)), "".join(choose.choices("=-*#", k=4_000))]
+    made += ["".join(choose.choices([" the", "ing", "\n\n", "!?", " 42", "漢", "  "], k=3_000)) for _ in range(3)]
+    for text in made:
+        ids = codec.encode(text)
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text), text[:20]
+        assert codec.decode(ids) == text.encode()
+
+
+def test_a_million_equal_characters_take_seconds(ranks):
+    codec, start = byte_bpe.Codec(ranks), time.monotonic()
+    for character in "x= ":
+        ids = np.frombuffer(codec.encode(character * 1_000_000), "<u4")
+        assert len(set(ids[:-30].tolist())) == 1 and codec.decode(ids.tobytes()) == character.encode() * 1_000_000
+    assert time.monotonic() - start < 60
+
+
 def test_encoding_column_handles_odd_texts(make_documents, ranks):
     documents, library = make_documents(ODD), reference(ranks)
     ids = collect(documents, byte_bpe.encode(ranks)("text"), "ids")
