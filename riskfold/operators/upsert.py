@@ -1,37 +1,22 @@
-"""A keyed current-state table, updated by merges.
+"""A table with one row per key, fed by appended batches.
 
-``merge`` keeps the latest row per key (greatest ordering column; ties are
-exact copies) of the table and a batch.  "Latest wins" can be applied in any
-order and more than once, so merging batches in any split, or merging a batch
-again after a crash, gives the same table as one merge of everything.
-
-Rows lie in buckets by a hash of their key, as many as the session has shuffle
-partitions when the table is created.  A merge writes new files for the buckets
-that the batch touches.  It takes effect when it adds the next numbered file to
-``<base>/versions``, which lists each bucket's folder.  A merge that stops
-half-way therefore changes nothing.  Of two merges that start from the same
-version the slower one fails and can be run again.
+Batches are written as they come; the latest row of each key is chosen when the
+table is read.  That choice does not depend on order or repetition, so late
+batches, a batch written again after a crash, and several writers at once all
+lead to the same table.  ``compact`` writes the reduced rows to a new table when
+the batches have grown many.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskfold.session import work_root
 from riskfold.sources import files
 
-BUCKET = "riskfold_bucket"
-
-
-class MergeConflict(RuntimeError):
-    """Another merge has changed the table since this one read it."""
-
 
 def latest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     """One row per key: the one with the greatest ``order`` (then greatest other values).
@@ -45,52 +30,26 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     return reduced.select(*keys, *[F.col(f"__l.{c}").alias(c) for c in [order, *rest]]).select(*df.columns)
 
 
-class KeyedSnapshotTable:
-    """A table of one row per key under the folder ``base``."""
+class LatestRows:
+    """The latest row (greatest ``order``) of each key among all batches under the folder ``base``."""
 
     def __init__(self, spark: SparkSession, base: str, schema: StructType, keys: list[str], order: str):
         self.spark, self.base, self.schema, self.keys, self.order = spark, base.rstrip("/"), schema, keys, order
 
-    def _version(self) -> tuple[int, int, dict[str, str]]:
-        """The newest version's number, the number of buckets, and each filled bucket's folder."""
-        names = files.names(self.spark, f"{self.base}/versions")
-        numbers = [int(name) for name in names if name.isdigit()]
-        if not numbers:
-            return 0, int(self.spark.conf.get("spark.sql.shuffle.partitions")), {}
-        version = json.loads(files.read(self.spark, f"{self.base}/versions/{max(numbers):012d}"))
-        return max(numbers), version["buckets"], version["folders"]
-
-    def _commit(self, number: int, buckets: int, folders: dict[str, str]) -> None:
-        text = json.dumps({"buckets": buckets, "folders": folders})
-        try:
-            files.write_new(self.spark, f"{self.base}/versions/{number:012d}", text)
-        except Py4JJavaError as error:
-            if "FileAlreadyExistsException" in str(error.java_exception):
-                raise MergeConflict(f"version {number} of {self.base} was written by another merge") from error
-            raise
-
-    def _rows(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.base}/{folder}" for folder in folders])
+    def merge(self, batch: DataFrame) -> None:
+        """Add a batch, reduced to the latest row of each of its keys."""
+        rows = latest_per_key(batch.select(*self.schema.names), self.keys, self.order)
+        rows.write.parquet(f"{self.base}/batch={uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:
-        return self._rows(list(self._version()[2].values()))
-
-    def merge(self, batch: DataFrame) -> int:
-        """Merge a batch into the table; returns the number of the new version."""
-        number, buckets, folders = self._version()
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
-        rows = latest_per_key(batch.select(*self.schema.names), self.keys, self.order)
-        if folders:
-            work_root(self.spark)
-            rows = rows.checkpoint()
-            touched = [str(r[0]) for r in rows.select(bucket).distinct().collect()]
-            stored = self._rows([folders[b] for b in touched if b in folders])
-            rows = latest_per_key(stored.unionByName(rows), self.keys, self.order)
-        data = f"data/{uuid.uuid4().hex}"
-        rows.withColumn(BUCKET, bucket).repartition(BUCKET).write.partitionBy(BUCKET).parquet(f"{self.base}/{data}")
-        written = [name for name in files.names(self.spark, f"{self.base}/{data}") if name.startswith(f"{BUCKET}=")]
-        folders = folders | {name.split("=")[1]: f"{data}/{name}" for name in written}
-        self._commit(number + 1, buckets, folders)
-        return number + 1
+        """The table as of now; empty before the first batch."""
+        if not files.exists(self.spark, self.base):
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(self.base).select(*self.schema.names)
+        return latest_per_key(rows, self.keys, self.order)
+
+    def compact(self, base: str) -> LatestRows:
+        """The same table under a new folder, as a single batch."""
+        compacted = LatestRows(self.spark, base, self.schema, self.keys, self.order)
+        compacted.merge(self.read())
+        return compacted

@@ -13,7 +13,7 @@ from riskfold.functions import bands
 from riskfold.functions.rates import exact_sum
 from riskfold.operators import evaluation as ev
 from riskfold.operators import features
-from riskfold.operators.upsert import KeyedSnapshotTable, latest_per_key
+from riskfold.operators.upsert import LatestRows, latest_per_key
 from riskfold.plans.inputs import RISK_MART_SQL
 from riskfold.session import run_id, work_path
 from riskfold.sources import schemas, tables
@@ -23,9 +23,9 @@ VERSION_KEY = [APPLICANT, RECEIVED]
 COMPARED = [c for c in schemas.LOAN_APPLICATIONS.names if c not in VERSION_KEY]
 
 
-def versions_table(spark: SparkSession, base: str) -> KeyedSnapshotTable:
+def versions_table(spark: SparkSession, base: str) -> LatestRows:
     """The stored versions of all applications, one row for each; merge batches into it in any order."""
-    return KeyedSnapshotTable(spark, base, schemas.LOAN_APPLICATIONS, VERSION_KEY, "APPLIED_AT")
+    return LatestRows(spark, base, schemas.LOAN_APPLICATIONS, VERSION_KEY, "APPLIED_AT")
 
 
 def version_history(versions: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from riskfold.functions.rates import percent_2dp
 from riskfold.operators import features, quality
-from riskfold.operators.upsert import KeyedSnapshotTable
+from riskfold.operators.upsert import LatestRows
 from riskfold.plans.inputs import RISK_MART_SQL
 from riskfold.session import run_id, work_path
 from riskfold.sources import csv_ingest, schemas, snapshots, tables
@@ -143,9 +143,9 @@ def mart_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     return read_mart_csv(spark, path)
 
 
-def current_applications_table(spark: SparkSession, base: str) -> KeyedSnapshotTable:
+def current_applications_table(spark: SparkSession, base: str) -> LatestRows:
     """The current-state table of applications: latest RECEIVED_AT per SK_ID_CURR."""
-    return KeyedSnapshotTable(spark, base, schemas.LOAN_APPLICATIONS, ["SK_ID_CURR"], "RECEIVED_AT")
+    return LatestRows(spark, base, schemas.LOAN_APPLICATIONS, ["SK_ID_CURR"], "RECEIVED_AT")
 
 
 def current_applications_upsert(spark: SparkSession, folder: str) -> DataFrame:

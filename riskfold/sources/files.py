@@ -1,9 +1,7 @@
-"""Small files and folder listings on any file system that Hadoop knows."""
+"""Folder listings on any file system that Hadoop knows."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -21,32 +19,3 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none when it does not exist."""
     hpath, fs = _path(spark, folder)
     return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
-
-
-def read(spark: SparkSession, path: str) -> str:
-    hpath, fs = _path(spark, path)
-    stream = fs.open(hpath)
-    try:
-        return bytes(stream.readAllBytes()).decode("utf-8")
-    finally:
-        stream.close()
-
-
-def write_new(spark: SparkSession, path: str, text: str) -> None:
-    """Write a whole file that must not exist yet.
-
-    It is written under another name and then renamed, so that readers never
-    see half of it.  Raises Java's FileAlreadyExistsException if it exists.
-    """
-    jvm = spark.sparkContext._jvm
-    target, fs = _path(spark, path)
-    draft, _ = _path(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = fs.create(draft, False)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    context.rename(fs.makeQualified(draft), fs.makeQualified(target), spark.sparkContext._gateway.new_array(rename, 0))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from riskfold.operators.upsert import KeyedSnapshotTable, MergeConflict, latest_per_key
+from riskfold.operators.upsert import LatestRows, latest_per_key
 from riskfold.plans import pipelines
 from riskfold.sources import csv_ingest, snapshots
 from riskfold.sources.predictions import load_predictions
@@ -35,7 +36,7 @@ def _table(spark, folder):
     from pyspark.sql.types import StructType
 
     schema = StructType.fromDDL(SCHEMA)
-    return KeyedSnapshotTable(spark, os.path.join(folder, "current"), schema, ["id"], "received")
+    return LatestRows(spark, os.path.join(folder, "current"), schema, ["id"], "received")
 
 
 def _state(df):
@@ -69,27 +70,23 @@ def test_older_row_never_replaces_newer(spark, tmp_folder):
     assert _state(table.read()) == [(1, _ts(5), "restated")]
 
 
-def test_slower_of_two_merges_fails_and_changes_nothing(spark, tmp_folder, monkeypatch):
-    table = _table(spark, tmp_folder)
-    table.merge(spark.createDataFrame([ROWS[0]], SCHEMA))
-    stale = table._version()
-    table.merge(spark.createDataFrame([ROWS[3]], SCHEMA))
-    late = _table(spark, tmp_folder)
-    monkeypatch.setattr(late, "_version", lambda: stale)
-    with pytest.raises(MergeConflict):
-        late.merge(spark.createDataFrame([ROWS[4]], SCHEMA))
-    assert _state(table.read()) == [(1, _ts(1), "first"), (2, _ts(2), None)]
+def test_writers_at_once_lose_nothing(spark, tmp_folder):
+    batches = [spark.createDataFrame([row, (10 + i, _ts(1), 1.0, "own")], SCHEMA) for i, row in enumerate(ROWS)]
+    with ThreadPoolExecutor(len(batches)) as writers:
+        list(writers.map(lambda batch: _table(spark, tmp_folder).merge(batch), batches))
+    expected = latest_per_key(spark.createDataFrame(ROWS, SCHEMA), ["id"], "received")
+    assert _state(_table(spark, tmp_folder).read()) == _state(expected) + [(10 + i, _ts(1), "own") for i in range(len(ROWS))]
 
 
-def test_small_batch_leaves_other_buckets_alone(spark, tmp_folder):
+def test_compacting_keeps_the_rows_and_goes_on(spark, tmp_folder):
     table = _table(spark, tmp_folder)
-    table.merge(spark.createDataFrame([(i, _ts(1), 1.0, "old") for i in range(200)], SCHEMA))
-    before = table._version()[2]
-    table.merge(spark.createDataFrame([(7, _ts(2), 1.0, "new")], SCHEMA))
-    after = table._version()[2]
-    assert len(before) > 1 and sum(before[b] != after[b] for b in before) == 1
-    rows = {r["id"]: r["note"] for r in table.read().collect()}
-    assert len(rows) == 200 and rows[7] == "new" and rows[8] == "old"
+    assert table.read().count() == 0
+    for row in ROWS:
+        table.merge(spark.createDataFrame([row], SCHEMA))
+    smaller = table.compact(os.path.join(tmp_folder, "compacted"))
+    assert _state(smaller.read()) == _state(table.read())
+    smaller.merge(spark.createDataFrame([(2, _ts(9), 7.5, "newer")], SCHEMA))
+    assert _state(smaller.read())[1] == (2, _ts(9), "newer")
 
 
 def test_runs_are_ordered_by_number(spark, tmp_folder):
