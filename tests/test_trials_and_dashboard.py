@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -27,6 +28,20 @@ def test_folds_are_even_within_each_class(spark):
     assert all(len(s) == 5 and max(s) - min(s) <= 1 for s in sizes.values())
 
 
+def test_small_trainings_run_side_by_side_and_large_ones_alone(spark):
+    both = threading.Barrier(2, timeout=20)
+    assert trials.side_by_side(spark, lambda item: (item, both.wait())[0], ["a", "b"], 1000) == ["a", "b"]
+    running = threading.Lock()
+
+    def alone(item):
+        with_lock = running.acquire(blocking=False)
+        count = spark.range(item).count()
+        running.release()
+        return with_lock, count
+
+    assert trials.side_by_side(spark, alone, [3, 2, 1], 10**9) == [(True, 3), (True, 2), (True, 1)]
+
+
 def test_cross_validated_threshold_counts_every_training_row_once(spark, small):
     rows = trials.cross_validated_threshold(spark, small).orderBy("threshold").collect()
     train = training.trained_forest_inputs(spark, small)[3].train
