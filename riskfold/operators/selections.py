@@ -10,7 +10,7 @@ its four filter columns (a few hundred combinations at most, whatever the row
 count), selections are resolved to the combinations they allow with equi-joins
 on ``(dimension, value)``, and only then are the per-combination statistics
 summed per selection.  Row-level output joins the mart once against the short
-``(selection, combination)`` list, broadcast behind a size check.
+list of combinations with their selections, broadcast behind a size check.
 """
 
 from __future__ import annotations
@@ -155,9 +155,12 @@ def selection_top_groups(mart: DataFrame, selections: DataFrame, column: str = "
 
 
 def selection_rows(mart: DataFrame, selections: DataFrame) -> DataFrame:
-    """Every (selection, matching mart row) pair, mart values unchanged."""
+    """Every (selection, matching mart row) pair, mart values unchanged.
+
+    A mart row is looked up once, whatever the number of selections that let it through.
+    """
     combos = stored_lookup(mart.select(*FILTER_DIMENSIONS).distinct())
     allowed = allowed_values(selections, dimension_values(combos))
-    matches = stored_lookup(match_combinations(combos, allowed))
-    joined = mart.join(matches, list(FILTER_DIMENSIONS))
-    return joined.select(ID, *mart.columns)
+    matches = match_combinations(combos, allowed).groupBy(*FILTER_DIMENSIONS).agg(F.collect_list(ID).alias("__selections"))
+    joined = mart.join(stored_lookup(matches), list(FILTER_DIMENSIONS))
+    return joined.select(F.explode("__selections").alias(ID), *mart.columns)

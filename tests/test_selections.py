@@ -68,6 +68,15 @@ def test_selection_rows_match_plain_rules(spark):
     assert {k: sorted(v) for k, v in got.items()} == {k: v for k, v in want.items() if v}
 
 
+def test_a_mart_row_is_looked_up_once_for_all_selections(spark, monkeypatch):
+    stored, lookup = [], sel.stored_lookup
+    monkeypatch.setattr(sel, "stored_lookup", lambda df: stored.append(lookup(df)) or stored[-1])
+    rows = sel.selection_rows(_mart(spark), _selections(spark))
+    matched = [tuple(r) for r in stored[-1].select(*DIMS).collect()]
+    assert len(matched) == len(set(matched)) == 5
+    assert rows.count() > 6
+
+
 def test_selection_kpis_cover_every_selection(spark):
     mart, selections = _mart(spark), _selections(spark)
     kpis = {r["SELECTION_ID"]: r for r in sel.selection_kpis(mart, selections).collect()}
