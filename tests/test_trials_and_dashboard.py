@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import threading
 
@@ -9,7 +10,9 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from riskfold.operators import models
 from riskfold.plans import dashboard, pipelines, streams, training, trials
+from riskfold.sources import schemas
 from tests.reference import assert_matches
 
 
@@ -51,6 +54,18 @@ def test_cross_validated_threshold_counts_every_training_row_once(spark, small):
     assert [r["threshold"] for r in rows if r["chosen"]] == [r["threshold"] for r in rows if r["f1"] == best > 0][:1]
 
 
+def test_model_comparison_reads_stored_forest_scores(spark, tmp_folder, monkeypatch):
+    # Invented applications: every column but the id and the target follows a hash of the id.
+    given = {"SK_ID_CURR": F.col("id"), "TARGET": F.col("id") % 4 == 0, "APPLIED_AT": F.lit("2024-01-01"), "RECEIVED_AT": F.lit("2024-01-02")}
+    spark.range(400).select(*[
+        given.get(f.name, F.pmod(F.hash("id", F.lit(f.name)), F.lit(50)) + 1).cast(f.dataType).alias(f.name)
+        for f in schemas.LOAN_APPLICATIONS]).write.parquet(os.path.join(tmp_folder, "compared", "loan_applications.parquet"))
+    monkeypatch.setattr(models, "fit_random_forest", functools.partial(models.fit_random_forest, num_trees=3))
+    found = training.trained_model_comparison(spark, os.path.join(tmp_folder, "compared"))
+    assert "UDF" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["model"] for r in found.collect()] == ["logistic_regression", "random_forest@0.30", "random_forest@0.55"]
+
+
 def test_saved_forest_scores_without_training(spark, small, tmp_folder, monkeypatch):
     path = os.path.join(tmp_folder, "saved")
     training.save_forest(spark, small, path)
